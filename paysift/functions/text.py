@@ -115,9 +115,33 @@ def status_explanation(status: Column, reasons: Column) -> Column:
     return expr
 
 
+_SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
+
+
+def round_cents_half_even(x: Column) -> Column:
+    """Round a double to cents, half to even, judged on its exact binary value.
+
+    ``bround`` judges ties on the shortest decimal text of the double (76.165
+    is a tie there), while the stored double 76.165 is slightly above the tie
+    and rounds up. The exact product x * 100 is recovered as p + err with
+    Dekker's error-free multiplication, so the tie test is exact.
+    """
+    p = x * F.lit(100.0)
+    c = x * F.lit(_SPLITTER)
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(100.0) - p) + lo * F.lit(100.0)
+    k = F.floor(p)
+    # exact sign of (x * 100) - (k + 0.5); p - (k + 0.5) is exact for nearby values
+    side = (p - (k + F.lit(0.5))) + err
+    cents = F.when(side < 0, k).when(side > 0, k + 1).otherwise(
+        F.when(F.pmod(k, F.lit(2)) == 0, k).otherwise(k + 1))
+    return cents / F.lit(100.0)
+
+
 def money_text(amount: Column) -> Column:
     """Amount with exactly two decimals after half-even rounding to cents."""
-    return F.format_string("%.2f", F.bround(amount, 2))
+    return F.format_string("%.2f", round_cents_half_even(amount))
 
 
 # Deterministic recovery messages. {T} is the transaction phrase.

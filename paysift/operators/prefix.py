@@ -109,31 +109,38 @@ def value_histogram_ranks(hist: DataFrame, group_cols: Sequence[str], value_col:
     return running_before(hist, group_cols, [value_col], bucket, {"n_below": F.col(count_col)}, ties="exclude")
 
 
-def nearest_rank_values(values: DataFrame, group_cols: Sequence[str], value_col: str,
-                        quantiles: dict[str, float], bucket: Column | None = None) -> DataFrame:
+def nearest_rank_from_histogram(hist: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str,
+                                quantiles: dict[str, float], bucket: Column | None = None) -> DataFrame:
     """Per group, the value at 0-based position round-half-even((n-1) * q) of the ascending values.
 
-    Works on the distinct-value histogram, ranked with ``running_before``, so
-    no group is ever gathered into one task. Returns one row per group with a
-    column per quantile name plus ``n``.
+    ``hist`` holds one row per (group, distinct value) with its count. The
+    histogram is ranked with ``running_before``, so no group is ever gathered
+    into one task. Returns one row per group: the group columns, ``n`` and a
+    column per quantile name.
     """
     if bucket is None:
         bucket = monotone_bucket(value_col, scale=1000.0)
-    hist = values.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count("*").alias("__cnt"))
-    ranked = value_histogram_ranks(hist, group_cols, value_col, "__cnt", bucket)
-    sizes = hist.groupBy(*group_cols).agg(F.sum("__cnt").alias("n"))
+    ranked = value_histogram_ranks(hist, group_cols, value_col, count_col, bucket)
+    sizes = hist.groupBy(*group_cols).agg(F.sum(count_col).alias("n"))
     d, keys = null_safe_keys(ranked, group_cols, prefix="__g")
     s, _ = null_safe_keys(sizes, group_cols, prefix="__g")
     joined = d.join(s.drop(*group_cols), keys, "inner")
     picks = []
     for name, q in quantiles.items():
         pos = F.bround((F.col("n") - 1) * F.lit(q), 0)
-        hit = (F.col("n_below") <= pos) & (pos < F.col("n_below") + F.col("__cnt"))
+        hit = (F.col("n_below") <= pos) & (pos < F.col("n_below") + F.col(count_col))
         picks.append(F.max(F.when(hit, F.col(value_col))).alias(name))
     return joined.groupBy(*keys).agg(*[F.first(c).alias(c) for c in group_cols], F.first("n").alias("n"), *picks) \
         .drop(*keys)
 
 
+def nearest_rank_values(values: DataFrame, group_cols: Sequence[str], value_col: str,
+                        quantiles: dict[str, float], bucket: Column | None = None) -> DataFrame:
+    """``nearest_rank_from_histogram`` over raw values (nulls ignored)."""
+    hist = values.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count("*").alias("__cnt"))
+    return nearest_rank_from_histogram(hist, group_cols, value_col, "__cnt", quantiles, bucket)
+
+
 def exact_median(values: DataFrame, value_col: str, bucket: Column | None = None) -> float | None:
     """Exact median (mean of the two middle values for an even count); None when there are no values.
 
