@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or fallback
+    if not target and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to find: use a fresh private folder.
+        target = tempfile.mkdtemp(prefix="paysift-checkpoints-")
     if not target:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
