@@ -16,6 +16,7 @@ FLAG_P95_MS = 1000.0
 # Groups smaller than this get exact percentiles in the approximate report.
 APPROX_EXACT_BELOW = 200
 APPROX_ACCURACY = 10000
+MS_DECIMAL = "decimal(20,3)"
 
 
 def _ms(c: Column) -> Column:
@@ -49,13 +50,15 @@ def latency_report(log: DataFrame) -> DataFrame:
         .withColumn("grp", F.lit(OVERALL))
     all_hist = hist.unionByName(overall_hist)
     pct = nearest_rank_from_histogram(all_hist, ["response_profile", "grp"], "roundtrip_ms", "cnt", QUANTILES)
-    sums = g.groupBy("response_profile", "grp").agg(F.count(F.lit(1)).alias("c"), F.sum("roundtrip_ms").alias("s"))
+    # Times carry 3 decimals: sum them as decimals so the mean and its half-even rounding are exact.
+    exact_ms = F.col("roundtrip_ms").cast(MS_DECIMAL)
+    sums = g.groupBy("response_profile", "grp").agg(F.count(F.lit(1)).alias("c"), F.sum(exact_ms).alias("s"))
     overall = sums.groupBy("response_profile").agg(F.sum("c").alias("c"), F.sum("s").alias("s")) \
         .withColumn("grp", F.lit(OVERALL))
     avgs = sums.unionByName(overall)
     groups = pct.join(avgs, ["response_profile", "grp"], "inner")
     groups = groups.select("response_profile", "grp", F.col("c").alias("request_count"),
-                           _ms(F.col("s") / F.col("c")).alias("avg_ms"),
+                           F.bround(F.col("s") / F.col("c"), 3).cast("double").alias("avg_ms"),
                            *[_ms(F.col(q)).alias(q) for q in QUANTILES])
     return groups.join(_gates(groups, log), "response_profile", "inner").select(
         "response_profile", "grp", "request_count", "avg_ms", "p50_ms", "p95_ms", "p99_ms", "error_count",

@@ -40,7 +40,7 @@ def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _OUTPUTS_SQL = """
 o AS (SELECT DISTINCT TransactionID, model_name,
-             CASE WHEN isnan(raw_prob) THEN NULL ELSE raw_prob END AS p FROM model_outputs),
+             CASE WHEN (NOT isfinite(raw_prob) AND NOT isinf(raw_prob)) THEN NULL ELSE raw_prob END AS p FROM model_outputs),
 e AS (SELECT TransactionID, avg(p) AS p_raw, CAST(count(p) AS INTEGER) AS n_models
       FROM o GROUP BY TransactionID)"""
 

@@ -63,7 +63,7 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 BEHAVIOUR_FEATURES_SQL = """
 WITH p AS (
   SELECT TransactionID, card1, TransactionDT,
-         CASE WHEN isnan(TransactionAmt) THEN NULL ELSE TransactionAmt END AS amt
+         CASE WHEN (NOT isfinite(TransactionAmt) AND NOT isinf(TransactionAmt)) THEN NULL ELSE TransactionAmt END AS amt
   FROM payments),
 k AS (SELECT card1, TransactionDT, TransactionID, count(*) AS n, sum(coalesce(amt, 0)) AS s
       FROM p GROUP BY card1, TransactionDT, TransactionID),
@@ -132,7 +132,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_FEATURE_TABLE_SQL = """
 WITH p AS (
   SELECT TransactionID, TransactionDT, card1, isFraud, P_emaildomain,
-         CASE WHEN isnan(TransactionAmt) THEN NULL ELSE TransactionAmt END AS TransactionAmt
+         CASE WHEN (NOT isfinite(TransactionAmt) AND NOT isinf(TransactionAmt)) THEN NULL ELSE TransactionAmt END AS TransactionAmt
   FROM payments),
 j AS (SELECT p.*, i.DeviceInfo FROM p LEFT JOIN payment_identity i ON p.TransactionID = i.TransactionID),
 k AS (SELECT card1, TransactionDT, TransactionID, count(*) AS n, sum(coalesce(TransactionAmt, 0)) AS s
@@ -211,7 +211,7 @@ def publish_card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_CARD_PROFILE_SQL = f"""
-WITH {_JOINED_SQL.replace('p.card1,', 'p.card1, CASE WHEN isnan(p.TransactionAmt) THEN NULL ELSE p.TransactionAmt END AS amt,')}
+WITH {_JOINED_SQL.replace('p.card1,', 'p.card1, CASE WHEN (NOT isfinite(p.TransactionAmt) AND NOT isinf(p.TransactionAmt)) THEN NULL ELSE p.TransactionAmt END AS amt,')}
 SELECT card1, count(*) AS txn_count, avg(amt) AS amt_mean,
        CASE WHEN count(DeviceInfo) > 0 THEN count(DISTINCT DeviceInfo) END AS device_degree,
        CASE WHEN count(P_emaildomain) > 0 THEN count(DISTINCT P_emaildomain) END AS email_degree
@@ -225,7 +225,7 @@ def profile_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_DEFAULTS_SQL = f"""
-WITH {_JOINED_SQL.replace('p.card1,', 'p.card1, CASE WHEN isnan(p.TransactionAmt) THEN NULL ELSE p.TransactionAmt END AS amt,')},
+WITH {_JOINED_SQL.replace('p.card1,', 'p.card1, CASE WHEN (NOT isfinite(p.TransactionAmt) AND NOT isinf(p.TransactionAmt)) THEN NULL ELSE p.TransactionAmt END AS amt,')},
 g AS (SELECT avg(amt) AS m FROM j GROUP BY card1),
 c AS (SELECT card1,
         CASE WHEN count(DeviceInfo) > 0 THEN count(DISTINCT DeviceInfo) END AS dd,
@@ -317,8 +317,8 @@ def semi_join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEMI_JOIN_IDENTITY_SQL = """
 SELECT TransactionID, DeviceType, DeviceInfo,
-       CASE WHEN isnan(id_01) THEN NULL ELSE id_01 END AS id_01,
-       CASE WHEN isnan(id_02) THEN NULL ELSE id_02 END AS id_02,
+       CASE WHEN (NOT isfinite(id_01) AND NOT isinf(id_01)) THEN NULL ELSE id_01 END AS id_01,
+       CASE WHEN (NOT isfinite(id_02) AND NOT isinf(id_02)) THEN NULL ELSE id_02 END AS id_02,
        id_12, id_15, id_30, id_31, id_33, id_38
 FROM payment_identity i WHERE TransactionID IN (SELECT TransactionID FROM payments)
 """

@@ -29,7 +29,7 @@ a AS (SELECT response_profile, grp, roundtrip_ms FROM g
       UNION ALL SELECT response_profile, 'overall', roundtrip_ms FROM g),
 r AS (SELECT *, row_number() OVER (PARTITION BY response_profile, grp ORDER BY roundtrip_ms) - 1 AS pos,
              count(*) OVER (PARTITION BY response_profile, grp) AS n FROM a),
-s AS (SELECT response_profile, grp, count(*) AS request_count, round_even(avg(roundtrip_ms), 3) AS avg_ms,
+s AS (SELECT response_profile, grp, count(*) AS request_count, CAST(round_even(sum(CAST(roundtrip_ms AS DECIMAL(20,3))) / count(*), 3) AS DOUBLE) AS avg_ms,
         round_even(max(CASE WHEN pos = round_even((n - 1) * 0.50, 0) THEN roundtrip_ms END), 3) AS p50_ms,
         round_even(max(CASE WHEN pos = round_even((n - 1) * 0.95, 0) THEN roundtrip_ms END), 3) AS p95_ms,
         round_even(max(CASE WHEN pos = round_even((n - 1) * 0.99, 0) THEN roundtrip_ms END), 3) AS p99_ms

@@ -1,7 +1,9 @@
 """Running card history over a payment stream: prior payment count and mean amount per card.
 
-State per card is (count, amount sum, last id): ids rise with arrival, so the
-last id both orders the history and drops repeated deliveries.
+Repeated deliveries of a payment id are dropped first (Spark's streaming
+deduplication, keyed by id). The card history itself keeps only (count,
+amount sum) per card: ids rise with arrival, so a card's new payments in a
+micro-batch are ordered by id and continue from the stored totals.
 """
 
 from __future__ import annotations
@@ -22,24 +24,20 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField(ID, T.LongType()), T.StructField(CARD, T.LongType()),
     T.StructField("prior_count", T.LongType()), T.StructField("prior_amt_mean", T.DoubleType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("count", T.LongType()), T.StructField("amount_sum", T.DoubleType()),
-    T.StructField("last_id", T.LongType()),
-])
+STATE_SCHEMA = T.StructType([T.StructField("count", T.LongType()), T.StructField("amount_sum", T.DoubleType())])
 
 
 def update_card_history(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit each new payment of one card with the history before it, then advance the card's state."""
     card = key[0]
-    count, total, last_id = state.get if state.exists else (0, 0.0, None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(ID, kind="mergesort").drop_duplicates(ID, keep="first")
-    if last_id is not None:
-        pdf = pdf[pdf[ID] > last_id]
+    count, total = state.get if state.exists else (0, 0.0)
+    pdf = pd.concat([b for b in batches if not b.empty], ignore_index=True)
     if pdf.empty:
         return
+    pdf = pdf.sort_values(ID, kind="mergesort")
     amounts = pdf[AMOUNT].astype("float64")
     if card is None or pd.isna(card):
+        # Null cards have no history; their state is never read.
         out = pd.DataFrame({ID: pdf[ID].to_numpy(), CARD: pd.array([None] * len(pdf), dtype="Int64"),
                             "prior_count": pd.array([None] * len(pdf), dtype="Int64"),
                             "prior_amt_mean": [None] * len(pdf)})
@@ -54,7 +52,7 @@ def update_card_history(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
                             "prior_amt_mean": mean.to_numpy()})
         count += len(pdf)
         total += float(filled.sum())
-    state.update((int(count), float(total), int(pdf[ID].max())))
+    state.update((int(count), float(total)))
     yield out
 
 
@@ -70,7 +68,7 @@ def _ship_by_value() -> None:
 def card_history_stream(payments: DataFrame) -> DataFrame:
     """Streaming plan: per-card state over the payment stream (append mode, no timeout)."""
     _ship_by_value()
-    return payments.select(ID, CARD, AMOUNT).groupBy(CARD).applyInPandasWithState(
+    return payments.select(ID, CARD, AMOUNT).dropDuplicates([ID]).groupBy(CARD).applyInPandasWithState(
         update_card_history, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -90,10 +88,13 @@ def stream_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference result: one row per distinct id, history over the card's smaller ids.
+# Reference result: the first delivery of each id (in arrival order), history over the card's smaller ids.
 STREAM_CARD_HISTORY_SQL = """
-WITH d AS (SELECT DISTINCT TransactionID, card1,
-                  CASE WHEN isnan(TransactionAmt) THEN NULL ELSE TransactionAmt END AS amt FROM payments),
+WITH a AS (SELECT *, row_number() OVER () AS arrival FROM payments),
+d AS (SELECT TransactionID, card1,
+             CASE WHEN NOT isfinite(TransactionAmt) AND NOT isinf(TransactionAmt) THEN NULL
+                  ELSE TransactionAmt END AS amt
+      FROM a QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY arrival) = 1),
 h AS (SELECT *, count(*) OVER w AS n, sum(coalesce(amt, 0)) OVER w AS s FROM d
       WINDOW w AS (PARTITION BY card1 ORDER BY TransactionID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT TransactionID, card1,
