@@ -27,7 +27,8 @@ def route_status(score: Column, approve: int | Column, block: int | Column) -> C
 
 
 def clip_unit(p: Column) -> Column:
-    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    """Clip to [0, 1]; null stays null (Spark's least/greatest would skip it)."""
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def round_probability(p: Column) -> Column:

@@ -8,6 +8,8 @@ No row-level global sort and no pairwise comparison is ever materialised.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,22 +18,30 @@ from paysift.functions.routing import APPROVE, BLOCK, FLAG, STATUSES
 from paysift.operators.prefix import running_before
 from paysift.operators.scoring import probability_bucket
 
-# Business limits of the threshold search.
 APPROVE_RANGE = (5, 90)            # candidate approve thresholds (inclusive)
 BLOCK_MAX = 100                    # block thresholds run from approve + 1 to this
-MIN_APPROVE_SHARE = 0.50
-MIN_FLAG_SHARE = 0.10
-MIN_BLOCK_SHARE = 0.010
-MAX_APPROVE_FRAUD_RATE = 0.005
-MAX_FPR_AT_BLOCK = 0.005
-MAX_FLAG_SHARE = 0.40
-TARGET_APPROVE_SHARE = 0.60
-TARGET_FLAG_SHARE = 0.35
-TARGET_BLOCK_SHARE = 0.015
-DEFAULT_THRESHOLDS = (65, 98)
 KEY_DECIMALS = 12
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Business limits and targets of the threshold search (deployed values by default)."""
+    min_approve_share: float = 0.50
+    min_flag_share: float = 0.10
+    min_block_share: float = 0.010
+    max_approve_fraud_rate: float = 0.005
+    max_fpr_at_block: float = 0.005
+    max_flag_share: float = 0.40
+    target_approve_share: float = 0.60
+    target_flag_share: float = 0.35
+    target_block_share: float = 0.015
+    default_approve: int = 65
+    default_block: int = 98
+
+
+DEPLOYED_LIMITS = Limits()
+
+
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0."""
     return F.when(den > 0, num.cast("double") / den).otherwise(F.lit(0.0))
@@ -118,7 +128,7 @@ def threshold_table(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return cum.join(F.broadcast(totals), how="inner")
 
 
-def threshold_grid(spark: SparkSession, scored: DataFrame) -> DataFrame:
+def threshold_grid(spark: SparkSession, scored: DataFrame, limits: Limits = DEPLOYED_LIMITS) -> DataFrame:
     """Route metrics of every candidate pair: approve in 5..90, block in approve+1..100 (4515 rows)."""
     lo, hi = APPROVE_RANGE
     table = threshold_table(spark, scored)
@@ -143,10 +153,10 @@ def threshold_grid(spark: SparkSession, scored: DataFrame) -> DataFrame:
         _ratio(fp, negatives).alias("fpr_at_block"),
         _ratio(tp, blocked).alias("precision_at_block"),
         _ratio(tp, c("p")).alias("recall_at_block"))
-    eligible = ((c("approve_share") >= MIN_APPROVE_SHARE) & (c("flag_share") >= MIN_FLAG_SHARE)
-                & (c("block_share") >= MIN_BLOCK_SHARE))
-    strict = (eligible & (c("approve_fraud_rate") <= MAX_APPROVE_FRAUD_RATE)
-              & (c("fpr_at_block") <= MAX_FPR_AT_BLOCK) & (c("flag_share") <= MAX_FLAG_SHARE))
+    eligible = ((c("approve_share") >= limits.min_approve_share) & (c("flag_share") >= limits.min_flag_share)
+                & (c("block_share") >= limits.min_block_share))
+    strict = (eligible & (c("approve_fraud_rate") <= limits.max_approve_fraud_rate)
+              & (c("fpr_at_block") <= limits.max_fpr_at_block) & (c("flag_share") <= limits.max_flag_share))
     return out.withColumns({"eligible": eligible, "strict": strict})
 
 
@@ -154,24 +164,25 @@ def _key(x: Column) -> Column:
     return F.bround(x, KEY_DECIMALS)
 
 
-def optimize_thresholds(spark: SparkSession, grid: DataFrame) -> DataFrame:
+def optimize_thresholds(spark: SparkSession, grid: DataFrame, limits: Limits = DEPLOYED_LIMITS) -> DataFrame:
     """Constrained lexicographic choice of (approve, block): strict pool, else eligible, else defaults."""
     c = F.col
+    lim = limits
     keys = [
-        _key(F.greatest(F.lit(0.0), c("approve_fraud_rate") - MAX_APPROVE_FRAUD_RATE)),
-        _key(F.greatest(F.lit(0.0), c("fpr_at_block") - MAX_FPR_AT_BLOCK)),
-        _key(F.greatest(F.lit(0.0), c("flag_share") - MAX_FLAG_SHARE)),
-        _key(F.greatest(F.lit(0.0), F.lit(TARGET_BLOCK_SHARE) - c("block_share"))),
-        _key(F.abs(c("approve_share") - TARGET_APPROVE_SHARE) + F.abs(c("flag_share") - TARGET_FLAG_SHARE)
-             + F.abs(c("block_share") - TARGET_BLOCK_SHARE)),
+        _key(F.greatest(F.lit(0.0), c("approve_fraud_rate") - lim.max_approve_fraud_rate)),
+        _key(F.greatest(F.lit(0.0), c("fpr_at_block") - lim.max_fpr_at_block)),
+        _key(F.greatest(F.lit(0.0), c("flag_share") - lim.max_flag_share)),
+        _key(F.greatest(F.lit(0.0), F.lit(lim.target_block_share) - c("block_share"))),
+        _key(F.abs(c("approve_share") - lim.target_approve_share) + F.abs(c("flag_share") - lim.target_flag_share)
+             + F.abs(c("block_share") - lim.target_block_share)),
         _key(-c("precision_at_block")),
         _key(-c("recall_at_block")),
-        (F.abs(c("approve") - DEFAULT_THRESHOLDS[0]) + F.abs(c("block") - DEFAULT_THRESHOLDS[1])).cast("double"),
+        (F.abs(c("approve") - lim.default_approve) + F.abs(c("block") - lim.default_block)).cast("double"),
     ]
     pool_rank = F.when(c("strict"), 0).when(c("eligible"), 1)
     cand = grid.withColumn("pool_rank", pool_rank).where(c("pool_rank").isNotNull()) \
         .select("approve", "block", "pool_rank", *[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    default = spark.createDataFrame([(DEFAULT_THRESHOLDS[0], DEFAULT_THRESHOLDS[1], 2) + (0.0,) * len(keys)],
+    default = spark.createDataFrame([(lim.default_approve, lim.default_block, 2) + (0.0,) * len(keys)],
                                     cand.schema)
     best = cand.unionByName(default).orderBy("pool_rank", *[f"k{i}" for i in range(len(keys))], "approve",
                                              "block").limit(1)

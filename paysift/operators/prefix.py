@@ -54,7 +54,7 @@ def monotone_bucket(x: Column | str, scale: float = 1.0, per_doubling: int = 16)
 
 def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str | Column],
                    bucket: Column, measures: dict[str, Column], ties: str = "exclude",
-                   group_attrs: DataFrame | None = None) -> DataFrame:
+                   group_attrs: DataFrame | None = None, totals: bool = False) -> DataFrame:
     """Add, for every row, the sum of each measure over the earlier rows of its group.
 
     ``ties="exclude"``: rows whose order key equals this row's are not earlier
@@ -63,6 +63,9 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
     numbered before it; use it for positions.
     Measures must be non-null columns (wrap nullable values in ``coalesce``).
 
+    ``totals=True`` also adds ``<measure>_total``: the measure summed over the
+    whole group (taken from the small bucket table, no extra pass).
+
     ``group_attrs`` (optional) is a table keyed by ``partition_cols`` whose
     other columns are attached to every row of the group. It rides on the
     small per-bucket offsets table, so the rows need no extra shuffle; groups
@@ -88,9 +91,12 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
     rows = d.withColumns(within)
     totals = d.groupBy(*keys).agg(*[F.sum(F.col(m)).alias(f"__t_{n}") for n, m in zip(measures, mcols)])
     prior_buckets = Window.partitionBy(*gkeys).orderBy("__bucket").rowsBetween(_UNB, -1)
-    offsets = totals.select(*keys, *[
-        F.coalesce(F.sum(f"__t_{n}").over(prior_buckets), F.lit(0).cast(totals.schema[f"__t_{n}"].dataType))
-        .alias(f"__o_{n}") for n in measures])
+    bucket_totals = totals
+    whole_group = Window.partitionBy(*gkeys)
+    offsets = bucket_totals.select(*keys, *[
+        F.coalesce(F.sum(f"__t_{n}").over(prior_buckets), F.lit(0).cast(bucket_totals.schema[f"__t_{n}"].dataType))
+        .alias(f"__o_{n}") for n in measures], *([
+            F.sum(f"__t_{n}").over(whole_group).alias(f"{n}_total") for n in measures] if totals else []))
     if group_attrs is not None:
         if not partition_cols:
             raise ValueError("group_attrs needs partition columns")
@@ -141,6 +147,28 @@ def nearest_rank_values(values: DataFrame, group_cols: Sequence[str], value_col:
     return nearest_rank_from_histogram(hist, group_cols, value_col, "__cnt", quantiles, bucket)
 
 
+def exact_medians(values: DataFrame, group_col: str, value_col: str, bucket: Column | None = None) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count), as a lazy DataFrame.
+
+    Groups with no non-null value are absent. The distinct-value histogram is
+    ranked with ``running_before``; no group is sorted in one task.
+    """
+    if bucket is None:
+        bucket = monotone_bucket(value_col, scale=1.0)
+    hist = values.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col) \
+        .agg(F.count("*").alias("__cnt"))
+    ranked = running_before(hist, [group_col], [value_col], bucket, {"n_below": F.col("__cnt")}, totals=True)
+    n = F.col("n_below_total")
+    lo, hi = F.floor((n - 1) / 2), F.floor(n / 2)
+
+    def covers(pos):
+        return (F.col("n_below") <= pos) & (pos < F.col("n_below") + F.col("__cnt"))
+
+    picked = ranked.groupBy(group_col).agg(F.max(F.when(covers(lo), F.col(value_col))).alias("__lo"),
+                                           F.max(F.when(covers(hi), F.col(value_col))).alias("__hi"))
+    return picked.select(group_col, ((F.col("__lo") + F.col("__hi")) / 2.0).alias("median"))
+
+
 def exact_median(values: DataFrame, value_col: str, bucket: Column | None = None) -> float | None:
     """Exact median (mean of the two middle values for an even count); None when there are no values.
 

@@ -44,8 +44,10 @@ def calibrate(ensemble: DataFrame, platt: tuple[float, float] | None = None) ->
 def score_histogram(probabilities: DataFrame, prob_col: str = "probability") -> DataFrame:
     """Distinct non-null probabilities with their count and the count at or below them."""
     hist = probabilities.where(F.col(prob_col).isNotNull()).groupBy(prob_col).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = running_before(hist, [], [prob_col], probability_bucket(prob_col), {"n_below": F.col("cnt")})
-    return ranked.withColumn("n_at_or_below", F.col("n_below") + F.col("cnt"))
+    ranked = running_before(hist, [], [prob_col], probability_bucket(prob_col), {"n_below": F.col("cnt")},
+                            totals=True)
+    return ranked.withColumn("n_at_or_below", F.col("n_below") + F.col("cnt")) \
+        .withColumnRenamed("n_below_total", "n_total")
 
 
 def reference_cutpoints(probabilities: DataFrame, prob_col: str = "probability") -> list[float | None]:
@@ -55,10 +57,7 @@ def reference_cutpoints(probabilities: DataFrame, prob_col: str = "probability")
     per-score minima (at most 101 values) reach the driver.
     """
     ranked = score_histogram(probabilities, prob_col)
-    total = probabilities.where(F.col(prob_col).isNotNull()).count()
-    if total == 0:
-        return [None] * 100
-    score = F.least(F.greatest(F.bround(F.col("n_at_or_below") * F.lit(100.0) / F.lit(float(total)), 0),
+    score = F.least(F.greatest(F.bround(F.col("n_at_or_below") * F.lit(100.0) / F.col("n_total"), 0),
                                F.lit(0.0)), F.lit(100.0)).cast("int")
     minima = {r["score"]: r["min_prob"] for r in
               ranked.groupBy(score.alias("score")).agg(F.min(prob_col).alias("min_prob")).collect()}

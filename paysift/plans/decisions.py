@@ -54,8 +54,9 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 CALIBRATE_PROBABILITIES_SQL = f"""
 WITH {_OUTPUTS_SQL}
 SELECT TransactionID,
-       round_even(least(greatest(1.0::DOUBLE / (1.0 + exp(-({EXAMPLE_PLATT[0]} * p_raw + ({EXAMPLE_PLATT[1]})))), 0),
-                        1), 9) AS probability
+       CASE WHEN p_raw IS NOT NULL THEN
+         round_even(least(greatest(1.0::DOUBLE / (1.0 + exp(-({EXAMPLE_PLATT[0]} * p_raw + ({EXAMPLE_PLATT[1]})))), 0),
+                          1), 9) END AS probability
 FROM e
 """
 
@@ -66,7 +67,7 @@ def decide_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _DECISIONS_SQL = f"""
 {_OUTPUTS_SQL},
-d AS (SELECT TransactionID, round_even(least(greatest(p_raw, 0), 1), 9) AS probability FROM e),
+d AS (SELECT TransactionID, CASE WHEN p_raw IS NOT NULL THEN round_even(least(greatest(p_raw, 0), 1), 9) END AS probability FROM e),
 r AS (SELECT probability, count(*) AS c FROM d WHERE probability IS NOT NULL GROUP BY probability),
 cum AS (SELECT probability, sum(c) OVER (ORDER BY probability) AS le FROM r),
 tot AS (SELECT count(*) AS n FROM d WHERE probability IS NOT NULL),
@@ -107,7 +108,7 @@ def score_new_probabilities(spark: SparkSession, data_dir: str, start: int = NEW
 
 SCORE_NEW_PROBABILITIES_SQL = f"""
 WITH {_OUTPUTS_SQL},
-d AS (SELECT TransactionID, round_even(least(greatest(p_raw, 0), 1), 9) AS probability FROM e),
+d AS (SELECT TransactionID, CASE WHEN p_raw IS NOT NULL THEN round_even(least(greatest(p_raw, 0), 1), 9) END AS probability FROM e),
 t AS (SELECT TransactionID, min(TransactionDT) AS dt FROM payments GROUP BY TransactionID),
 x AS (SELECT d.*, t.dt FROM d JOIN t USING (TransactionID)),
 ref AS (SELECT probability FROM x WHERE dt < {NEW_PAYMENTS_START} AND probability IS NOT NULL),

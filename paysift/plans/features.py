@@ -220,8 +220,7 @@ FROM j WHERE card1 IS NOT NULL GROUP BY card1
 
 
 def profile_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = joined_rows(spark, data_dir)
-    return prof.defaults_frame(spark, prof.profile_defaults_values(rows))
+    return prof.profile_defaults_frame(joined_rows(spark, data_dir))
 
 
 PROFILE_DEFAULTS_SQL = f"""
@@ -239,8 +238,7 @@ SELECT 0.0::DOUBLE AS txn_count_default,
 
 
 def approx_profile_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = joined_rows(spark, data_dir)
-    return prof.defaults_frame(spark, prof.approx_profile_defaults_values(rows))
+    return prof.approx_profile_defaults_frame(joined_rows(spark, data_dir))
 
 
 def approx_card_degree(spark: SparkSession, data_dir: str) -> DataFrame:
