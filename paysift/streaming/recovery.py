@@ -12,7 +12,7 @@ from paysift.sources import schemas
 from paysift.sources.schemas import ID
 from paysift.streaming.runner import job_folders, read_table_stream, run_available_now
 
-_BEST = F.struct("reply_at", "reply_id", "act", "channel", "language")
+BEST_REPLY_FIELDS = ("reply_at", "reply_id", "act", "channel", "language")
 
 
 def best_reply_stream(replies: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def best_reply_stream(replies: DataFrame, flagged: DataFrame) -> DataFrame:
     reply honoured however late it arrives.
     """
     relevant = rec.counting_replies(replies).join(F.broadcast(flagged), ID, "left_semi")
-    return relevant.groupBy(ID).agg(F.min(_BEST).alias("r"))
+    return relevant.groupBy(ID).agg(F.min(F.struct(*BEST_REPLY_FIELDS)).alias("r"))
 
 
 def run_resolution(spark: SparkSession, replies: DataFrame, decisions: DataFrame, output: str,
