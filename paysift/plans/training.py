@@ -43,6 +43,8 @@ class Variant:
     use_graph: bool = True
     weighted: bool = True
     boosters: tuple[str, ...] = ("a", "b")
+    trees_a: int = mdl.BOOSTER_A["maxIter"]
+    trees_b: int = mdl.BOOSTER_B["maxIter"]
 
 
 FULL = Variant("full_graph_plus_ensemble")
@@ -149,13 +151,15 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
     models, extra = {}, {}
     try:
         if "a" in variant.boosters:
-            models["a"] = mdl.fit_booster(train, mdl.BOOSTER_A, weight_col)
+            models["a"] = mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
         if "b" in variant.boosters:
-            full_b = mdl.fit_booster(train, mdl.BOOSTER_B, "weight")
+            params_b = {**mdl.BOOSTER_B, "maxIter": variant.trees_b}
+            full_b = mdl.fit_booster(train, params_b, "weight")
             best = mdl.best_iteration(full_b, calib)
             extra["best_iteration_b"] = best
-            models["b"] = full_b if best == mdl.BOOSTER_B["maxIter"] else mdl.fit_booster(
-                train, {**mdl.BOOSTER_B, "maxIter": best}, "weight")
+            # Boosting is seeded per iteration, so refitting with fewer trees reproduces the same first trees.
+            models["b"] = full_b if best == variant.trees_b else mdl.fit_booster(
+                train, {**params_b, "maxIter": best}, "weight")
     finally:
         train.unpersist()
     for key, model in models.items():
