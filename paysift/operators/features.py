@@ -10,7 +10,7 @@ from paysift.sources.schemas import AMOUNT, CARD, DEVICE, EMAIL, ID, TIME
 
 # Width of the time buckets that split one card's history into independent
 # window partitions (see ``prefix.running_before``).
-HISTORY_BUCKET_SECONDS = 3600
+HISTORY_BUCKET_SECONDS = 60
 
 # Card-to-attribute pairs of the bipartite card graph and the feature each yields.
 GRAPH_PAIRS = ((DEVICE, "card1_device_degree"), (EMAIL, "card1_email_degree"))

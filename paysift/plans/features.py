@@ -182,8 +182,8 @@ FROM payments p LEFT JOIN payment_identity i ON p.TransactionID = i.TransactionI
 def earlier_row_counts(rows: DataFrame) -> DataFrame:
     """Earlier joined rows per distinct (card, time, id), counted from the distinct-key table."""
     keys = rows.groupBy(CARD, TIME, ID).agg(F.count(F.lit(1)).alias("n_rows"))
-    return running_before(keys, [CARD], [TIME, ID], F.floor(F.col(TIME) / F.lit(3600)).cast("long"),
-                          {"earlier_rows": F.col("n_rows")}, ties="row")
+    bucket = F.floor(F.col(TIME) / F.lit(feat.HISTORY_BUCKET_SECONDS)).cast("long")
+    return running_before(keys, [CARD], [TIME, ID], bucket, {"earlier_rows": F.col("n_rows")}, ties="row")
 
 
 def leakage_check_frame(rows: DataFrame, features: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from paysift.operators import metrics as met
 from paysift.operators import models as mdl
 from paysift.operators import profile as prof
 from paysift.operators import scoring as sc
-from paysift.operators.split import class_weight, time_split, training_summary
+from paysift.operators.split import class_weight, row_weights, time_split, training_summary
 from paysift.plans.features import feature_table, joined_rows, leakage_check_frame
 from paysift.session import ensure_checkpoint_dir
 from paysift.sources import sinks
@@ -42,6 +42,7 @@ class Variant:
     name: str
     use_graph: bool = True
     weighted: bool = True
+    weighting: str = "scale_pos_weight"
     boosters: tuple[str, ...] = ("a", "b")
     trees_a: int = mdl.BOOSTER_A["maxIter"]
     trees_b: int = mdl.BOOSTER_B["maxIter"]
@@ -73,8 +74,10 @@ class Bundle:
 
 
 def _registry_path(spark: SparkSession, data_dir: str, variant: Variant) -> str:
+    """Bundle folder for (inputs, variant) under the configured shared folder, stable across applications."""
     key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}|{variant}".encode()).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/paysift-bundles/{variant.name}-{key}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/paysift-bundles/{variant.name}-{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -107,10 +110,11 @@ def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: V
     encoder = spark.read.parquet(f"{out}/encoder")
     sizes = enc.encoder_sizes(encoder)
     weights = class_weight(imputed.where(F.col("split") == "train")).first()
-    pos_weight = float(weights["pos_weight"]) if variant.weighted else 1.0
+    pos_weight, neg_weight = row_weights(weights, variant.weighting if variant.weighted else "none")
     encoded = enc.assemble(enc.apply_ordinal_encoder(imputed, encoder, categorical, sizes), numeric, categorical)
     model_input = encoded.select(ID, "split", F.col(LABEL).cast("double").alias("label"),
-                                 F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)).alias("weight"),
+                                 F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(neg_weight))
+                                 .alias("weight"),
                                  "features")
     sinks.write_table(model_input, f"{out}/model_input")
     counts = {r["split"]: r["n"] for r in spark.read.parquet(f"{out}/model_input").groupBy("split")
