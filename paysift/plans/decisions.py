@@ -35,6 +35,7 @@ def scored_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean raw model probability per payment over models with a value."""
     return sc.ensemble_mean(model_outputs(spark, data_dir))
 
 
@@ -48,6 +49,7 @@ ENSEMBLE_MEAN_SQL = f"WITH {_OUTPUTS_SQL} SELECT TransactionID, p_raw, n_models
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platt-calibrated probability per payment with example coefficients."""
     return sc.calibrate(ensemble_mean(spark, data_dir), EXAMPLE_PLATT).select(ID, "probability")
 
 
@@ -62,6 +64,7 @@ FROM e
 
 
 def decide_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability, percentile risk score and route for every payment with model outputs."""
     return decisions_frame(spark, data_dir)
 
 
@@ -85,6 +88,7 @@ DECIDE_PAYMENTS_SQL = f"WITH {_DECISIONS_SQL} SELECT TransactionID, probability,
 
 
 def score_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 cut-points that compact the score reference."""
     probs = sc.calibrate(ensemble_mean(spark, data_dir)).select("probability")
     return sc.cutpoints_frame(spark, sc.reference_cutpoints(probs))
 
@@ -98,6 +102,7 @@ FROM k
 
 
 def score_new_probabilities(spark: SparkSession, data_dir: str, start: int = NEW_PAYMENTS_START) -> DataFrame:
+    """Later payments scored against the reference period's probabilities."""
     probs = sc.calibrate(ensemble_mean(spark, data_dir)).select(ID, "probability")
     clock = load_payments_typed(spark, data_dir).groupBy(ID).agg(F.min(TIME).alias(TIME))
     rows = probs.join(clock, ID, "inner")
@@ -126,6 +131,7 @@ SELECT *, CASE WHEN risk_score < {APPROVE_T} THEN 'Approve' WHEN risk_score > {B
 
 
 def route_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per route (all three routes) and their shares."""
     return met.route_distribution(spark, decisions_frame(spark, data_dir))
 
 
@@ -146,6 +152,7 @@ s AS (SELECT decided.*, lab.label FROM decided JOIN lab USING (TransactionID) WH
 
 
 def route_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block confusion matrix, Block precision/recall/FPR, approval fraud rate and route shares."""
     return met.route_quality(scored_set(spark, data_dir), APPROVE_T, BLOCK_T).drop(
         "approve_count", "flag_count", "block_count")
 
@@ -183,14 +190,17 @@ def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact tie-aware ROC area of the decision probabilities with class counts."""
     return _ranking(spark, data_dir).select("roc_auc", "positives", "negatives")
 
 
 def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision (step-wise PR area) of the decision probabilities."""
     return _ranking(spark, data_dir).select("pr_auc")
 
 
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared difference between decision probability and label."""
     return _ranking(spark, data_dir).select("brier")
 
 
@@ -221,10 +231,12 @@ BRIER_SCORE_SQL = f"WITH {_SCORED_SQL}, {_RANKING_BODY} SELECT brier FROM rk"
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area from a quantile-binned histogram, for very large scored sets."""
     return met.approx_roc_auc(scored_set(spark, data_dir))
 
 
 def evaluate_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full validation metrics document for the deployed threshold pair."""
     return met.evaluate_routes(scored_set(spark, data_dir), APPROVE_T, BLOCK_T)
 
 
@@ -238,6 +250,7 @@ FROM rk, rq
 
 
 def threshold_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route metrics of every candidate (approve, block) pair."""
     return met.threshold_grid(spark, scored_set(spark, data_dir))
 
 
@@ -270,6 +283,7 @@ FROM m
 
 
 def optimize_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold pair chosen by the constrained lexicographic search."""
     return met.optimize_thresholds(spark, threshold_grid_metrics(spark, data_dir))
 
 
@@ -293,6 +307,7 @@ FROM allc ORDER BY pool_rank, k0, k1, k2, k3, k4, k5, k6, k7, approve, block LIM
 
 
 def metrics_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics document as (section, metric, value) rows."""
     return met.metrics_long_table(evaluate_routes(spark, data_dir))
 
 
@@ -317,6 +332,7 @@ def find_representative_cases_frame(spark: SparkSession, decisions: DataFrame, a
 
 
 def find_representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One representative payment per route with route counts."""
     return find_representative_cases_frame(spark, decisions_frame(spark, data_dir))
 
 
@@ -343,6 +359,7 @@ def latest_decisions_frame(decisions: DataFrame, payments: DataFrame, k: int = 8
 
 
 def latest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight newest decided payments for the decision board."""
     return latest_decisions_frame(decisions_frame(spark, data_dir), load_payments_typed(spark, data_dir))
 
 
@@ -384,4 +401,5 @@ def platt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_platt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platt coefficients fitted on labelled payments' ensemble probabilities."""
     return fit_platt_frame(spark, platt_rows(spark, data_dir))

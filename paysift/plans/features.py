@@ -32,6 +32,7 @@ def labelled_payments_frame(payments: DataFrame) -> DataFrame:
 
 
 def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per payment (largest non-null isFraud), unlabelled payments left out."""
     return labelled_payments_frame(load_payments_typed(spark, data_dir))
 
 
@@ -42,6 +43,7 @@ FROM payments WHERE isFraud IS NOT NULL GROUP BY TransactionID
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day and day index on the payment clock for every payment row."""
     p = load_payments_typed(spark, data_dir).select(ID, TIME)
     return feat.add_time_features(p)
 
@@ -55,6 +57,7 @@ FROM payments
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past-only card history per payment row: earlier payments on the card and their mean amount."""
     p = load_payments_typed(spark, data_dir).select(ID, CARD, TIME, AMOUNT)
     return feat.add_behaviour_features(p).select(ID, CARD, TIME, "card1_txn_count_past", "card1_amt_mean_past")
 
@@ -80,6 +83,7 @@ _GRAPH_COLUMNS = [ID, CARD, DEVICE, EMAIL, "card1_device_degree", "card1_email_d
 
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-to-device and card-to-email degrees over all joined rows, attached to each joined row."""
     rows = joined_rows(spark, data_dir).select(ID, CARD, DEVICE, EMAIL)
     return feat.add_graph_features(rows).select(*_GRAPH_COLUMNS)
 
@@ -100,6 +104,7 @@ FROM j LEFT JOIN dd ON j.card1 = dd.card1 LEFT JOIN ed ON j.card1 = ed.card1
 
 
 def graph_features_as_of(spark: SparkSession, data_dir: str, cutoff: int = SCORED_WINDOW_START) -> DataFrame:
+    """Leak-safe degrees counting only rows before the training cut-off."""
     rows = joined_rows(spark, data_dir).select(ID, CARD, TIME, DEVICE, EMAIL)
     return feat.add_graph_features_as_of(rows, cutoff).select(*_GRAPH_COLUMNS)
 
@@ -126,6 +131,7 @@ FEATURE_TABLE_COLUMNS = [ID, TIME, CARD, AMOUNT, LABEL, DEVICE, EMAIL, "hour", "
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked columns of the feature table (the written table keeps every input column)."""
     return feature_table(spark, data_dir).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -168,6 +174,7 @@ def data_profile_frame(rows: DataFrame) -> DataFrame:
 
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows after the identity join, fraud rate and missing shares of device and email."""
     return data_profile_frame(joined_rows(spark, data_dir))
 
 
@@ -203,10 +210,12 @@ def leakage_check_frame(rows: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row preservation, label exclusion and a recount of the past-only card history."""
     return leakage_check_frame(joined_rows(spark, data_dir), feature_table(spark, data_dir))
 
 
 def publish_card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-card profile store used by online scoring."""
     return prof.card_profile(joined_rows(spark, data_dir))
 
 
@@ -220,6 +229,7 @@ FROM j WHERE card1 IS NOT NULL GROUP BY card1
 
 
 def profile_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median fallbacks for cards missing from the profile store."""
     return prof.profile_defaults_frame(joined_rows(spark, data_dir))
 
 
@@ -238,10 +248,12 @@ SELECT 0.0::DOUBLE AS txn_count_default,
 
 
 def approx_profile_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median fallbacks from quantile sketches, for stores with very many cards."""
     return prof.approx_profile_defaults_frame(joined_rows(spark, data_dir))
 
 
 def approx_card_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog device and email degrees per card, for very large card graphs."""
     return prof.approx_card_degree(joined_rows(spark, data_dir))
 
 
@@ -301,6 +313,7 @@ def sample_fixed_fraction_frame(payments: DataFrame, frac: float = 0.10, seed: i
 
 
 def sample_fixed_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded exact-size sample of 10 % of payments per id stratum."""
     return sample_fixed_fraction_frame(load_payments_typed(spark, data_dir))
 
 
@@ -310,6 +323,7 @@ def semi_join_identity_frame(identity: DataFrame, payments: DataFrame) -> DataFr
 
 
 def semi_join_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity records that belong to a payment in the payment set."""
     return semi_join_identity_frame(load_identity(spark, data_dir), load_payments_typed(spark, data_dir))
 
 
@@ -328,6 +342,7 @@ def export_payloads_frame(df: DataFrame) -> DataFrame:
 
 
 def export_decision_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment as a compact JSON payload without null fields."""
     return export_payloads_frame(load_payments_typed(spark, data_dir))
 
 

@@ -18,6 +18,7 @@ def resolution_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovery_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution of every decided payment from the first counting customer reply."""
     return resolution_frame(spark, data_dir).select(*rec.RESOLUTION_COLUMNS)
 
 
@@ -48,6 +49,7 @@ SELECT TransactionID, status, resolution_state, resolution_action, resolved_at,
 
 
 def confirmation_copy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Button, customer echo and system reply per payment resolved by a reply."""
     return rec.confirmation_copy(spark, resolution_frame(spark, data_dir))
 
 
@@ -68,6 +70,7 @@ SELECT rr.TransactionID, rr.language, c.button, c.user_text, c.system_text FROM
 
 
 def recent_recovery_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last six messages of each payment's recovery conversation."""
     return rec.recent_messages(read_table(spark, data_dir, "generated_messages"), flag_replies(spark, data_dir))
 
 

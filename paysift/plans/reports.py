@@ -20,6 +20,7 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round-trip percentiles per wording profile and route, errors and latency gates."""
     return lat.latency_report(request_log(spark, data_dir))
 
 
@@ -47,6 +48,7 @@ FROM s JOIN gate USING (response_profile) JOIN e USING (response_profile)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based round-trip percentiles per profile and route, for very long logs."""
     return lat.approx_latency_percentiles(request_log(spark, data_dir))
 
 

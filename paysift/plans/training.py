@@ -255,6 +255,7 @@ def bundle_for(spark: SparkSession, data_dir: str, variant: Variant = FULL) -> B
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split counts, validation quality and chosen thresholds of the trained bundle."""
     m = bundle_for(spark, data_dir).manifest
     s, met_ = m["split_counts"], m["metrics"]
     return spark.createDataFrame(
@@ -271,6 +272,7 @@ def _valid_quality(spark: SparkSession, bundle: Bundle, prob_col: str) -> dict:
 
 
 def train_boosted_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation quality of the first boosted model of the bundle."""
     b = bundle_for(spark, data_dir)
     q = _valid_quality(spark, b, "p_a")
     return spark.createDataFrame([("gbm_a", q["valid_rows"], q["roc_auc"], q["pr_auc"])],
@@ -278,6 +280,7 @@ def train_boosted_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept tree count and validation ROC area of the second boosted model."""
     b = bundle_for(spark, data_dir)
     q = _valid_quality(spark, b, "p_b")
     return spark.createDataFrame([("gbm_b", int(b.manifest["best_iteration_b"]), q["valid_rows"], q["roc_auc"])],
@@ -329,25 +332,30 @@ def write_ablation_report(spark: SparkSession, data_dir: str, out_dir: str) -> l
 
 
 def time_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train / calibration / validation label per labelled feature row."""
     rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
     return time_split(rows).select(ID, "TransactionDT", "split")
 
 
 def training_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and fraud rate per split."""
     rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
     return training_summary(spark, time_split(rows))
 
 
 def class_weight_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-class weight from the training rows."""
     rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
     return class_weight(time_split(rows).where(F.col("split") == "train"))
 
 
 def feature_column_types_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind and vector position of every model feature."""
     return enc.feature_column_types(spark, feature_table(spark, data_dir).schema)
 
 
 def impute_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked feature columns after imputation."""
     rows = feature_table(spark, data_dir)
     numeric, categorical = enc.column_kinds(rows.schema)
     return enc.impute(rows, numeric, categorical).select(
@@ -355,6 +363,7 @@ def impute_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordinal_encode_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal codes of categorical values seen in training rows."""
     rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
     numeric, categorical = enc.column_kinds(rows.schema)
     train = enc.impute(time_split(rows), numeric, categorical).where(F.col("split") == "train")
