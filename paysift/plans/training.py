@@ -73,11 +73,28 @@ class Bundle:
     manifest: dict = field(default_factory=dict)
 
 
+def _registry_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/paysift-bundles"
+
+
 def _registry_path(spark: SparkSession, data_dir: str, variant: Variant) -> str:
     """Bundle folder for (inputs, variant) under the configured shared folder, stable across applications."""
     key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}|{variant}".encode()).hexdigest()[:16]
-    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/paysift-bundles/{variant.name}-{key}"
+    return f"{_registry_root(spark)}/{variant.name}-{key}"
+
+
+def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled feature rows with their split, written once per input folder and shared by every variant.
+
+    Writing the table cuts the lineage of the feature plan and guarantees all
+    variants train and validate on exactly the same rows.
+    """
+    key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    path = f"{_registry_root(spark)}/split-rows-{key}"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -86,11 +103,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def labelled_feature_rows(spark: SparkSession, data_dir: str, variant: Variant = FULL) -> DataFrame:
-    rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
-    if not variant.use_graph:
-        rows = rows.withColumns({c: F.lit(None).cast("long") for c in DEGREE_FEATURES})
-    return rows
+def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-table rows with a label (each row as it is)."""
+    return feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: Variant = FULL) -> dict:
@@ -99,9 +114,10 @@ def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: V
     The encoded rows are written once (cutting the lineage) and read back by
     every fit and evaluation.
     """
-    rows = labelled_feature_rows(spark, data_dir, variant)
-    numeric, categorical = enc.column_kinds(rows.schema)
-    split = time_split(rows)
+    split = shared_split_rows(spark, data_dir)
+    if not variant.use_graph:
+        split = split.withColumns({c: F.lit(None).cast("long") for c in DEGREE_FEATURES})
+    numeric, categorical = enc.column_kinds(split.drop("split").schema)
     imputed = enc.impute(split, numeric, categorical)
     sinks.write_table(imputed.select(ID, LABEL, "split", *numeric, *categorical), f"{out}/imputed")
     imputed = spark.read.parquet(f"{out}/imputed")
@@ -184,6 +200,13 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
     importance = _importance_table(spark, importances)
     sinks.write_table(importance, f"{out}/feature_importance")
     sinks.write_table(met.metrics_long_table(evaluation), f"{out}/metrics_long")
+    sinks.write_table(sc.cutpoints_frame(spark, cutpoints), f"{out}/score_cutpoints")
+    sinks.write_table(spark.createDataFrame([(thresholds[0], thresholds[1], chosen["pool"])],
+                                            "approve_threshold int, block_threshold int, pool string"),
+                      f"{out}/thresholds")
+    sinks.write_table(spark.createDataFrame([(platt[0] if platt else None, platt[1] if platt else None,
+                                              platt is None)], "a double, b double, identity boolean"),
+                      f"{out}/calibration")
     manifest = {
         "variant": variant.name, "numeric": info["numeric"], "categorical": info["categorical"],
         "encoder_sizes": info["encoder_sizes"], "models": sorted(models), "platt": list(platt) if platt else None,
