@@ -16,6 +16,7 @@ instead of retraining.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,18 +169,25 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
     train = train.repartition(mdl.training_partitions(n_train)).persist()
     calib = data.where(F.col("split") == "calib")
     weight_col = "weight" if variant.weighted else None
-    models, extra = {}, {}
+    extra = {}
+
+    def fit_a():
+        return mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
+
+    def fit_b():
+        params_b = {**mdl.BOOSTER_B, "maxIter": variant.trees_b}
+        full_b = mdl.fit_booster(train, params_b, "weight")
+        best = mdl.best_iteration(full_b, calib)
+        extra["best_iteration_b"] = best
+        # Boosting is seeded per iteration, so refitting with fewer trees reproduces the same first trees.
+        return full_b if best == variant.trees_b else mdl.fit_booster(train, {**params_b, "maxIter": best}, "weight")
+
+    fits = {"a": fit_a, "b": fit_b}
     try:
-        if "a" in variant.boosters:
-            models["a"] = mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
-        if "b" in variant.boosters:
-            params_b = {**mdl.BOOSTER_B, "maxIter": variant.trees_b}
-            full_b = mdl.fit_booster(train, params_b, "weight")
-            best = mdl.best_iteration(full_b, calib)
-            extra["best_iteration_b"] = best
-            # Boosting is seeded per iteration, so refitting with fewer trees reproduces the same first trees.
-            models["b"] = full_b if best == variant.trees_b else mdl.fit_booster(
-                train, {**params_b, "maxIter": best}, "weight")
+        # Each boosting iteration is a chain of small jobs; independent fits share the cluster concurrently.
+        with ThreadPoolExecutor(max_workers=len(variant.boosters)) as pool:
+            futures = {k: pool.submit(fits[k]) for k in variant.boosters}
+            models = {k: futures[k].result() for k in variant.boosters}
     finally:
         train.unpersist()
     for key, model in models.items():
@@ -329,8 +337,12 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three variants on the same split, each choosing its own thresholds on its validation rows."""
     rows = []
-    for v in ABLATIONS:
-        m = bundle_for(spark, data_dir, v).manifest
+    shared_split_rows(spark, data_dir)
+    # Variants are independent Spark jobs over the same shared split table: train them concurrently.
+    with ThreadPoolExecutor(max_workers=len(ABLATIONS)) as pool:
+        bundles = list(pool.map(lambda v: bundle_for(spark, data_dir, v), ABLATIONS))
+    for v, b in zip(ABLATIONS, bundles):
+        m = b.manifest
         met_ = m["metrics"]
         rows.append((v.name, m["split_counts"]["valid"], met_["roc_auc"], met_["pr_auc"], met_["recall_at_block"],
                      met_["fpr_at_block"], m["thresholds"][0], m["thresholds"][1]))
