@@ -20,8 +20,24 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.S
     return read_stream(spark, table_path(data_dir, name), schema)
 
 
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state off the JVM heap: use RocksDB unless a provider was chosen explicitly.
+
+    The provider is fixed by a query's checkpoint at its first run; restarts keep what they started with.
+    """
+    current = spark.conf.get(_STATE_STORE_KEY, _DEFAULT_STATE_STORE)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
+
+
 def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available, then stop; the checkpoint keeps offsets and state for a restart."""
+    prefer_rocksdb_state(SparkSession.getActiveSession())
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
