@@ -54,12 +54,25 @@ def score_from_cutpoints(p: Column, cutpoints: Sequence[float | None]) -> Column
     the number of cut-points at or below p -- exactly the rounded percentile
     of p among the reference probabilities. A null probability scores 100.
     """
-    cuts = [float(c) for c in cutpoints if c is not None]
+    cuts = sorted(float(c) for c in cutpoints if c is not None)
     if not cuts:
         return F.when(p.isNull(), F.lit(100)).otherwise(F.lit(0))
-    arr = F.array(*[F.lit(c) for c in cuts])
-    count = F.size(F.filter(arr, lambda c: c <= p))
-    return F.when(p.isNull(), F.lit(100)).otherwise(count).cast("int")
+    return F.when(p.isNull(), F.lit(100)).otherwise(_count_at_or_below(p, cuts, 0, len(cuts))).cast("int")
+
+
+def _count_at_or_below(p: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of sorted cut-points at or below p, as a balanced comparison tree.
+
+    About seven comparisons per row for 100 cut-points, all inside generated
+    code (no per-row array or lambda evaluation). Invariant: the answer lies in
+    [lo, hi] (cuts[:lo] are known to be at or below p, cuts[hi:] above it).
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    # cuts[mid] <= p means at least mid + 1 cut-points are at or below p
+    return F.when(p >= F.lit(cuts[mid]), _count_at_or_below(p, cuts, mid + 1, hi)) \
+        .otherwise(_count_at_or_below(p, cuts, lo, mid))
 
 
 def score_without_reference(p: Column) -> Column:
