@@ -88,13 +88,16 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
         before = in_bucket.rowsBetween(_UNB, -1)
         within = {f"__w_{n}": F.coalesce(F.sum(F.col(m)).over(before), F.lit(0).cast(d.schema[m].dataType))
                   for n, m in zip(measures, mcols)}
-    rows = d.withColumns(within)
-    totals = d.groupBy(*keys).agg(*[F.sum(F.col(m)).alias(f"__t_{n}") for n, m in zip(measures, mcols)])
+    # Each row also carries its bucket's total (a window over the same partitioning), so the small
+    # per-bucket table is read off the window output: the input and its shuffle are computed once.
+    whole_bucket = Window.partitionBy(*keys)
+    rows = d.withColumns(within).withColumns(
+        {f"__b_{n}": F.sum(F.col(m)).over(whole_bucket) for n, m in zip(measures, mcols)})
+    per_bucket = rows.groupBy(*keys).agg(*[F.max(f"__b_{n}").alias(f"__t_{n}") for n in measures])
     prior_buckets = Window.partitionBy(*gkeys).orderBy("__bucket").rowsBetween(_UNB, -1)
-    bucket_totals = totals
     whole_group = Window.partitionBy(*gkeys)
-    offsets = bucket_totals.select(*keys, *[
-        F.coalesce(F.sum(f"__t_{n}").over(prior_buckets), F.lit(0).cast(bucket_totals.schema[f"__t_{n}"].dataType))
+    offsets = per_bucket.select(*keys, *[
+        F.coalesce(F.sum(f"__t_{n}").over(prior_buckets), F.lit(0).cast(per_bucket.schema[f"__t_{n}"].dataType))
         .alias(f"__o_{n}") for n in measures], *([
             F.sum(f"__t_{n}").over(whole_group).alias(f"{n}_total") for n in measures] if totals else []))
     if group_attrs is not None:
@@ -103,9 +106,11 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
         attrs, akeys = null_safe_keys(group_attrs, partition_cols)
         attrs = attrs.drop(*partition_cols)
         offsets = offsets.join(attrs, akeys, "left")
-    out = rows.join(offsets, keys, "inner")
+    # Every bucket of the rows has an offsets entry; a left join lets the optimizer drop the join
+    # entirely in plans that use none of its outputs.
+    out = rows.join(offsets, keys, "left")
     out = out.withColumns({n: F.col(f"__o_{n}") + F.col(f"__w_{n}") for n in measures})
-    helper = set(keys) | set(mcols) | set(within) | {f"__o_{n}" for n in measures}
+    helper = set(keys) | set(mcols) | set(within) | {f"__o_{n}" for n in measures} | {f"__b_{n}" for n in measures}
     return out.drop(*[c for c in out.columns if c in helper])
 
 

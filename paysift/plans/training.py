@@ -30,11 +30,13 @@ from paysift.operators import scoring as sc
 from paysift.operators.split import class_weight, row_weights, time_split, training_summary
 from paysift.plans.features import feature_table, joined_rows, leakage_check_frame
 from paysift.session import ensure_checkpoint_dir
-from paysift.sources import sinks
+from paysift.sources import schemas, sinks
 from paysift.sources.schemas import ID, LABEL
 
 BUNDLE_FORMAT = 1
 DEGREE_FEATURES = ("card1_device_degree", "card1_email_degree")
+# The split orders rows by (time, id) and numbers exact ties by a hash of the raw joined columns.
+RAW_COLUMNS = [f.name for f in schemas.PAYMENTS.fields] + [f.name for f in schemas.IDENTITY.fields if f.name != ID]
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
     path = f"{_registry_root(spark)}/split-rows-{key}"
     if not _exists(spark, f"{path}/_SUCCESS"):
-        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir)), path)
+        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=RAW_COLUMNS), path)
     return spark.read.parquet(path)
 
 
@@ -366,22 +368,27 @@ def write_ablation_report(spark: SparkSession, data_dir: str, out_dir: str) -> l
     return rows
 
 
+def labelled_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled payment rows joined to identity: the rows of the feature table, without derived columns."""
+    return joined_rows(spark, data_dir).where(F.col(LABEL).isNotNull())
+
+
 def time_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / calibration / validation label per labelled feature row."""
-    rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return time_split(rows).select(ID, "TransactionDT", "split")
+    rows = labelled_joined_rows(spark, data_dir)
+    return time_split(rows, tiebreak_cols=RAW_COLUMNS).select(ID, "TransactionDT", "split")
 
 
 def training_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and fraud rate per split."""
-    rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return training_summary(spark, time_split(rows))
+    rows = labelled_joined_rows(spark, data_dir)
+    return training_summary(spark, time_split(rows, tiebreak_cols=RAW_COLUMNS))
 
 
 def class_weight_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-class weight from the training rows."""
-    rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return class_weight(time_split(rows).where(F.col("split") == "train"))
+    rows = labelled_joined_rows(spark, data_dir)
+    return class_weight(time_split(rows, tiebreak_cols=RAW_COLUMNS).where(F.col("split") == "train"))
 
 
 def feature_column_types_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,8 +405,8 @@ def impute_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordinal_encode_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordinal codes of categorical values seen in training rows."""
-    rows = feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
-    numeric, categorical = enc.column_kinds(rows.schema)
-    train = enc.impute(time_split(rows), numeric, categorical).where(F.col("split") == "train")
+    """Ordinal codes of categorical values seen in training rows (categorical features are all raw columns)."""
+    _, categorical = enc.column_kinds(feature_table(spark, data_dir).schema)
+    rows = labelled_joined_rows(spark, data_dir)
+    train = enc.impute(time_split(rows, tiebreak_cols=RAW_COLUMNS), [], categorical).where(F.col("split") == "train")
     return enc.fit_ordinal_encoder(train, categorical)
