@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,21 +37,22 @@ def update_card_history(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
         return
     pdf = pdf.sort_values(ID, kind="mergesort")
     amounts = pdf[AMOUNT].astype("float64")
+    n = len(pdf)
+    ids = pdf[ID].astype("int64").to_numpy()
     if card is None or pd.isna(card):
         # Null cards have no history; their state is never read.
-        out = pd.DataFrame({ID: pdf[ID].to_numpy(), CARD: pd.array([None] * len(pdf), dtype="Int64"),
-                            "prior_count": pd.array([None] * len(pdf), dtype="Int64"),
-                            "prior_amt_mean": [None] * len(pdf)})
+        out = pd.DataFrame({ID: ids, CARD: pd.array([pd.NA] * n, dtype="Int64"),
+                            "prior_count": pd.array([pd.NA] * n, dtype="Int64"),
+                            "prior_amt_mean": pd.array([pd.NA] * n, dtype="Float64")})
     else:
-        idx = pd.RangeIndex(len(pdf))
-        prior_n = count + idx.to_numpy()
+        prior_n = count + np.arange(n, dtype="int64")
         filled = amounts.fillna(0.0).to_numpy()
         prior_sum = total + (filled.cumsum() - filled)
-        mean = pd.Series(prior_sum / prior_n.clip(min=1))
-        mean[(prior_n == 0) | amounts.isna().to_numpy()] = None
-        out = pd.DataFrame({ID: pdf[ID].to_numpy(), CARD: pdf[CARD].to_numpy(), "prior_count": prior_n,
-                            "prior_amt_mean": mean.to_numpy()})
-        count += len(pdf)
+        mean = pd.array(prior_sum / np.maximum(prior_n, 1), dtype="Float64")
+        mean[(prior_n == 0) | amounts.isna().to_numpy()] = pd.NA
+        out = pd.DataFrame({ID: ids, CARD: pd.array([int(card)] * n, dtype="Int64"),
+                            "prior_count": pd.array(prior_n, dtype="Int64"), "prior_amt_mean": mean})
+        count += n
         total += float(filled.sum())
     state.update((int(count), float(total)))
     yield out
