@@ -348,7 +348,7 @@ def export_decision_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_payloads(df: DataFrame, out_dir: str) -> None:
     """Write payloads as JSON-lines text files, one payload per line."""
-    export_payloads_frame(df).select("payload").write.mode("overwrite").text(out_dir)
+    export_payloads_frame(df).select("payload").write.mode("errorifexists").text(out_dir)
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

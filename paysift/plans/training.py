@@ -16,6 +16,7 @@ instead of retraining.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -94,12 +95,29 @@ def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     variants train and validate on exactly the same rows.
     """
     key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
-    path = f"{_registry_root(spark)}/split-rows-{key}"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    prefix = f"{_registry_root(spark)}/split-rows-{key}"
+    path = _find_complete(spark, prefix, "_SUCCESS")
+    if path is None:
+        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
         sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=RAW_COLUMNS), path)
     return spark.read.parquet(path)
 
 
+def _find_complete(spark: SparkSession, prefix: str, marker: str) -> str | None:
+    """The first folder named ``prefix-*`` that holds ``marker`` (a finished write), if any.
+
+    Unfinished folders from interrupted runs are left alone; a new run writes a fresh folder.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/{marker}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    paths = sorted(str(st.getPath().getParent().toString()) for st in found)
+    return paths[0]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -193,7 +211,7 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
     finally:
         train.unpersist()
     for key, model in models.items():
-        model.write().overwrite().save(f"{out}/model_{key}")
+        model.write().save(f"{out}/model_{key}")
     scored = _ensemble(models, data.where(F.col("split") != "train"))
     sinks.write_table(scored.select(ID, "split", "label", "p_raw", *[f"p_{k}" for k in models]), f"{out}/holdout")
     holdout = spark.read.parquet(f"{out}/holdout")
@@ -278,8 +296,10 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def bundle_for(spark: SparkSession, data_dir: str, variant: Variant = FULL) -> Bundle:
     """The bundle trained on ``data_dir``: loaded when already saved, trained and saved otherwise."""
-    path = _registry_path(spark, data_dir, variant)
-    if not _exists(spark, f"{path}/manifest.json"):
+    prefix = _registry_path(spark, data_dir, variant)
+    path = _find_complete(spark, prefix, "manifest.json")
+    if path is None:
+        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
         train_bundle(spark, data_dir, path, variant)
     return load_bundle(spark, path)
 

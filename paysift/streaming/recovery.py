@@ -32,11 +32,12 @@ def run_resolution(spark: SparkSession, replies: DataFrame, decisions: DataFrame
     updates = best_reply_stream(replies, flagged)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # Append only: a replayed batch adds the same candidates again, which cannot change the minimum.
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
     run_available_now(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     try:
-        emitted = spark.read.parquet(output)
+        emitted = spark.read.parquet(output).drop("batch_id")
     except Exception:
         emitted = spark.createDataFrame([], f"{ID} bigint, r struct<reply_at:timestamp, reply_id:bigint, "
                                             "act:string, channel:string, language:string>")

@@ -86,7 +86,7 @@ def test_request_intake_deduplicates_across_batches(spark):
     base = tempfile.mkdtemp(prefix="intake-")
     src = os.path.join(base, "in")
     _write_parts(spark, rows, schemas.SCORE_REQUESTS, src, [range(0, 3), range(3, 5), range(5, 6)])
-    valid, quarantine = sreq.run_intake(spark, read_stream(spark, src, schemas.SCORE_REQUESTS),
+    valid, quarantine = sreq.run_intake(spark, lambda: read_stream(spark, src, schemas.SCORE_REQUESTS),
                                         os.path.join(base, "out"), os.path.join(base, "ckpt"))
     batch = spark.createDataFrame(rows, "request_id long, received_at timestamp, channel string, body string")
     assert sorted(r.request_id for r in valid.collect()) == [1, 2, 4]
