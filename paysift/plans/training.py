@@ -192,7 +192,11 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
     extra = {}
 
     def fit_a():
-        return mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
+        model = mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
+        # Calibration rows are only monitored for this booster: record their log-loss per tree count.
+        extra["calib_loss_a"] = [float(x) for x in model.evaluateEachIteration(calib.withColumn("weight",
+                                                                                               F.lit(1.0)))]
+        return model
 
     def fit_b():
         params_b = {**mdl.BOOSTER_B, "maxIter": variant.trees_b}
