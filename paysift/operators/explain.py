@@ -49,17 +49,14 @@ def presence_flags(payments: DataFrame, identity: DataFrame | None, features: li
     needed = set()
     for f in features:
         needed.update(DERIVED_NEEDS.get(f, (f,)))
-    flags = []
     p_cols = [c for c in sorted(needed) if c in payments.columns and c != ID]
     out = payments.groupBy(ID).agg(*[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in p_cols]) \
         if p_cols else payments.select(ID).distinct()
-    flags += p_cols
     if identity is not None:
         i_cols = [c for c in sorted(needed) if c in identity.columns and c != ID and c not in p_cols]
         if i_cols:
             idf = identity.groupBy(ID).agg(*[F.max(F.col(c).isNotNull()).alias(f"has_{c}") for c in i_cols])
             out = out.join(idf, ID, "left").fillna(False, subset=[f"has_{c}" for c in i_cols])
-            flags += i_cols
     return out
 
 
