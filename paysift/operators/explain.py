@@ -24,14 +24,16 @@ def feature_importance(importance: DataFrame) -> DataFrame:
     """Normalise each model's importances to sum 1 (zeros stay zeros), average over models, rank descending."""
     rows = importance.dropDuplicates(["model_name", "feature_name"])
     sums = rows.groupBy("model_name").agg(F.sum("importance").alias("total"))
-    n_models = rows.agg(F.countDistinct("model_name").alias("n_models"))
     norm = rows.join(sums, "model_name").withColumn(
         "share", F.when(F.col("total") > 0, F.col("importance") / F.col("total")).otherwise(F.lit(0.0)))
-    per_feature = norm.groupBy("feature_name").agg(F.sum("share").alias("share_sum")).join(n_models, how="inner") \
-        .withColumn("importance", F.col("share_sum") / F.col("n_models"))
-    # One row per model feature (a fixed, small list): a single ordered window is bounded.
+    per_feature = norm.groupBy("feature_name").agg(F.sum("share").alias("share_sum"),
+                                                   F.collect_set("model_name").alias("models"))
+    # One row per model feature (a fixed, small list): windows over all of it are bounded.
+    everything = Window.partitionBy()
+    n_models = F.size(F.array_distinct(F.flatten(F.collect_list("models").over(everything))))
+    ranked = per_feature.withColumn("importance", F.col("share_sum") / n_models)
     w = Window.orderBy(F.col("importance").desc(), F.col("feature_name").asc())
-    return per_feature.select("feature_name", "importance", F.row_number().over(w).cast("int").alias("importance_rank"))
+    return ranked.select("feature_name", "importance", F.row_number().over(w).cast("int").alias("importance_rank"))
 
 
 def reason_labels(importance: DataFrame) -> DataFrame:

@@ -47,57 +47,88 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den).otherwise(F.lit(0.0))
 
 
-def label_histogram(scored: DataFrame) -> DataFrame:
-    """Per distinct probability: positives, negatives and the counts strictly below it."""
-    hist = scored.groupBy("probability").agg(
+def label_histogram(scored: DataFrame, by_score: bool = False) -> DataFrame:
+    """Positives and negatives per distinct probability (and risk score), with the counts below it.
+
+    Adds ``pos_below``/``neg_below`` (strictly smaller probability), ``pos_below_at``/``neg_below_at``
+    (equal probability) and the set totals ``pos_below_total``/``neg_below_total``.
+    """
+    keys = ["probability", "risk_score"] if by_score else ["probability"]
+    hist = scored.groupBy(*keys).agg(
         F.count(F.when(F.col("label") == 1, 1)).alias("pos"),
         F.count(F.when(F.col("label") != 1, 1)).alias("neg"))
     return running_before(hist, [], ["probability"], probability_bucket("probability"),
-                          {"pos_below": F.col("pos"), "neg_below": F.col("neg")})
+                          {"pos_below": F.col("pos"), "neg_below": F.col("neg")}, totals=True, peers=True)
 
 
-def ranking_metrics(scored: DataFrame) -> DataFrame:
-    """One row: exact tie-aware ROC area, average precision, Brier score and class counts."""
-    ranked = label_histogram(scored)
-    totals = scored.agg(F.count(F.when(F.col("label") == 1, 1)).alias("positives"),
-                        F.count(F.when(F.col("label") != 1, 1)).alias("negatives"),
-                        F.avg(F.pow(F.col("probability") - F.col("label"), 2)).alias("brier"))
-    pos_at_or_above = F.col("positives") - F.col("pos_below")
-    neg_at_or_above = F.col("negatives") - F.col("neg_below")
-    sums = ranked.join(totals, how="inner").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("roc_num"),
-        F.sum(F.when(F.col("pos") > 0,
-                     F.col("pos") * pos_at_or_above / (pos_at_or_above + neg_at_or_above))).alias("ap_num"))
-    j = totals.join(sums, how="left")
+def _ranking_aggs() -> list[Column]:
+    c = F.col
+    pos_at_or_above = c("pos_below_total") - c("pos_below")
+    at_or_above = pos_at_or_above + c("neg_below_total") - c("neg_below")
+    return [
+        F.coalesce(F.max("pos_below_total"), F.lit(0)).alias("positives"),
+        F.coalesce(F.max("neg_below_total"), F.lit(0)).alias("negatives"),
+        F.sum(c("pos") * (c("neg_below") + F.lit(0.5) * c("neg_below_at"))).alias("roc_num"),
+        F.sum(F.when(c("pos") > 0, c("pos") * pos_at_or_above / at_or_above)).alias("ap_num"),
+        F.sum(c("pos") * F.pow(c("probability") - 1.0, 2) + c("neg") * F.pow(c("probability"), 2)).alias("sq_sum"),
+    ]
+
+
+def _ranking_columns() -> list[Column]:
     p, n = F.col("positives"), F.col("negatives")
-    return j.select(
+    return [
         F.when((p > 0) & (n > 0), F.coalesce(F.col("roc_num"), F.lit(0.0)) / (p * n)).alias("roc_auc"),
         F.when(p > 0, F.coalesce(F.col("ap_num"), F.lit(0.0)) / p).alias("pr_auc"),
-        "brier", p.alias("positives"), n.alias("negatives"))
+        F.when(p + n > 0, F.col("sq_sum") / (p + n)).alias("brier"),
+    ]
 
 
-def route_quality(scored: DataFrame, approve: int, block: int) -> DataFrame:
-    """One row: Block confusion matrix, precision/recall/FPR at Block, approval fraud rate and route shares."""
-    s, y = F.col("risk_score"), F.col("label") == 1
-    agg = scored.agg(
-        F.count(F.when(~(s > block) & ~y, 1)).alias("tn"), F.count(F.when((s > block) & ~y, 1)).alias("fp"),
-        F.count(F.when(~(s > block) & y, 1)).alias("fn"), F.count(F.when((s > block) & y, 1)).alias("tp"),
-        F.count(F.when(s < approve, 1)).alias("approve_count"),
-        F.count(F.when((s >= approve) & (s <= block), 1)).alias("flag_count"),
-        F.count(F.when(s > block, 1)).alias("block_count"),
-        F.count(F.when((s < approve) & y, 1)).alias("approve_frauds"),
-        F.count(F.lit(1)).alias("n"))
+def ranking_metrics(scored: DataFrame) -> DataFrame:
+    """One row: exact tie-aware ROC area, average precision, Brier score and class counts.
+
+    Everything comes from one aggregation over the ranked probability histogram.
+    """
+    sums = label_histogram(scored).agg(*_ranking_aggs())
+    return sums.select(*_ranking_columns(), "positives", "negatives")
+
+
+def _route_aggs(approve: int, block: int, pos: Column, neg: Column) -> list[Column]:
+    s = F.col("risk_score")
+    blocked, approved = s > block, s < approve
+
+    def total(cond, x):
+        return F.coalesce(F.sum(F.when(cond, x)), F.lit(0)).cast("long")
+
+    return [
+        total(~blocked, neg).alias("tn"), total(blocked, neg).alias("fp"),
+        total(~blocked, pos).alias("fn"), total(blocked, pos).alias("tp"),
+        total(approved, pos + neg).alias("approve_count"),
+        total((s >= approve) & (s <= block), pos + neg).alias("flag_count"),
+        total(blocked, pos + neg).alias("block_count"),
+        total(approved, pos).alias("approve_frauds"),
+    ]
+
+
+def _route_columns() -> list[Column]:
     c = F.col
-    return agg.select(
+    n = c("approve_count") + c("flag_count") + c("block_count")
+    return [
         "tn", "fp", "fn", "tp",
         _ratio(c("tp"), c("tp") + c("fp")).alias("precision_at_block"),
         _ratio(c("tp"), c("tp") + c("fn")).alias("recall_at_block"),
         _ratio(c("fp"), c("fp") + c("tn")).alias("fpr_at_block"),
         _ratio(c("approve_frauds"), c("approve_count")).alias("approve_fraud_rate"),
-        _ratio(c("approve_count"), c("n")).alias("approve_share"),
-        _ratio(c("flag_count"), c("n")).alias("flag_share"),
-        _ratio(c("block_count"), c("n")).alias("block_share"),
-        "approve_count", "flag_count", "block_count")
+        _ratio(c("approve_count"), n).alias("approve_share"),
+        _ratio(c("flag_count"), n).alias("flag_share"),
+        _ratio(c("block_count"), n).alias("block_share"),
+        "approve_count", "flag_count", "block_count"]
+
+
+def route_quality(scored: DataFrame, approve: int, block: int) -> DataFrame:
+    """One row: Block confusion matrix, precision/recall/FPR at Block, approval fraud rate and route shares."""
+    y = F.col("label") == 1
+    sums = scored.agg(*_route_aggs(approve, block, F.when(y, 1).otherwise(0), F.when(~y, 1).otherwise(0)))
+    return sums.select(*_route_columns())
 
 
 EVALUATE_COLUMNS = ["roc_auc", "pr_auc", "brier", "precision_at_block", "recall_at_block", "fpr_at_block",
@@ -106,12 +137,17 @@ EVALUATE_COLUMNS = ["roc_auc", "pr_auc", "brier", "precision_at_block", "recall_
 
 
 def evaluate_routes(scored: DataFrame, approve: int, block: int) -> DataFrame:
-    """The full validation metrics document for one threshold pair, as one row."""
-    ranking = ranking_metrics(scored)
-    routes = route_quality(scored, approve, block)
-    return ranking.join(routes, how="inner").select(
-        *[F.lit(approve).cast("int").alias(c) if c == "approve_threshold" else
-          F.lit(block).cast("int").alias(c) if c == "block_threshold" else F.col(c) for c in EVALUATE_COLUMNS])
+    """The full validation metrics document for one threshold pair, as one row.
+
+    Ranking and route metrics share one aggregation over the (probability,
+    risk score) histogram.
+    """
+    hist = label_histogram(scored, by_score=True)
+    sums = hist.agg(*_ranking_aggs(), *_route_aggs(approve, block, F.col("pos"), F.col("neg")))
+    out = sums.select(*_ranking_columns(), *_route_columns())
+    return out.select(*[F.lit(approve).cast("int").alias(c) if c == "approve_threshold" else
+                        F.lit(block).cast("int").alias(c) if c == "block_threshold" else F.col(c)
+                        for c in EVALUATE_COLUMNS])
 
 
 def threshold_table(spark: SparkSession, scored: DataFrame) -> DataFrame:
@@ -119,13 +155,15 @@ def threshold_table(spark: SparkSession, scored: DataFrame) -> DataFrame:
     hist = scored.groupBy(F.col("risk_score").alias("t")).agg(
         F.count(F.lit(1)).alias("n_t"), F.count(F.when(F.col("label") == 1, 1)).alias("pos_t"))
     grid = spark.range(0, 102).select(F.col("id").cast("int").alias("t"))
-    # 102 rows: a single ordered window over them is bounded by construction.
-    w = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    cum = grid.join(F.broadcast(hist), "t", "left").select(
-        "t", F.coalesce(F.sum("n_t").over(w), F.lit(0)).alias("n_lt"),
-        F.coalesce(F.sum("pos_t").over(w), F.lit(0)).alias("pos_lt"))
-    totals = scored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("p"))
-    return cum.join(F.broadcast(totals), how="inner")
+    # 102 rows: single ordered windows over them are bounded by construction.
+    before = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    joined = grid.join(F.broadcast(hist), "t", "left")
+    return joined.select(
+        "t", F.coalesce(F.sum("n_t").over(before), F.lit(0)).alias("n_lt"),
+        F.coalesce(F.sum("pos_t").over(before), F.lit(0)).alias("pos_lt"),
+        F.coalesce(F.sum("n_t").over(everything), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("pos_t").over(everything), F.lit(0)).alias("p"))
 
 
 def threshold_grid(spark: SparkSession, scored: DataFrame, limits: Limits = DEPLOYED_LIMITS) -> DataFrame:
@@ -242,10 +280,10 @@ def route_distribution(spark: SparkSession, decisions: DataFrame) -> DataFrame:
     """Payments per route, all three routes always present; share of all payments."""
     counts = decisions.groupBy("status").agg(F.count(F.lit(1)).alias("payments"))
     routes = spark.createDataFrame([(s, i) for i, s in enumerate(STATUSES)], "status string, ord int")
-    total = decisions.agg(F.count(F.lit(1)).alias("total"))
-    j = routes.join(F.broadcast(counts), "status", "left").join(F.broadcast(total), how="inner")
+    j = routes.join(F.broadcast(counts), "status", "left")
     payments = F.coalesce(F.col("payments"), F.lit(0)).cast("long")
-    return j.orderBy("ord").select("status", payments.alias("payments"),
-                                   _ratio(payments, F.col("total")).alias("share"))
+    # Three rows: a window over all of them is bounded.
+    total = F.sum(payments).over(Window.partitionBy())
+    return j.orderBy("ord").select("status", payments.alias("payments"), _ratio(payments, total).alias("share"))
 
 

@@ -54,7 +54,7 @@ def monotone_bucket(x: Column | str, scale: float = 1.0, per_doubling: int = 16)
 
 def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str | Column],
                    bucket: Column, measures: dict[str, Column], ties: str = "exclude",
-                   group_attrs: DataFrame | None = None, totals: bool = False) -> DataFrame:
+                   group_attrs: DataFrame | None = None, totals: bool = False, peers: bool = False) -> DataFrame:
     """Add, for every row, the sum of each measure over the earlier rows of its group.
 
     ``ties="exclude"``: rows whose order key equals this row's are not earlier
@@ -65,6 +65,8 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
 
     ``totals=True`` also adds ``<measure>_total``: the measure summed over the
     whole group (taken from the small bucket table, no extra pass).
+    ``peers=True`` (with ``ties="exclude"``) adds ``<measure>_at``: the measure
+    summed over the rows whose order key equals this row's, itself included.
 
     ``group_attrs`` (optional) is a table keyed by ``partition_cols`` whose
     other columns are attached to every row of the group. It rides on the
@@ -73,6 +75,9 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
     """
     if ties not in ("exclude", "row"):
         raise ValueError("ties must be 'exclude' or 'row'")
+    peers_wanted = peers
+    if peers_wanted and ties != "exclude":
+        raise ValueError("peer sums need ties='exclude'")
     d, gkeys = null_safe_keys(df, partition_cols)
     keys = gkeys + ["__bucket"]
     mcols = {f"__m_{name}": expr for name, expr in measures.items()}
@@ -84,6 +89,8 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
         peers = Window.partitionBy(*keys, *orders)
         within = {f"__w_{n}": F.sum(F.col(m)).over(upto) - F.sum(F.col(m)).over(peers) for n, m in
                   zip(measures, mcols)}
+        if peers_wanted:
+            within.update({f"{n}_at": F.sum(F.col(m)).over(peers) for n, m in zip(measures, mcols)})
     else:
         before = in_bucket.rowsBetween(_UNB, -1)
         within = {f"__w_{n}": F.coalesce(F.sum(F.col(m)).over(before), F.lit(0).cast(d.schema[m].dataType))
@@ -110,7 +117,8 @@ def running_before(df: DataFrame, partition_cols: Sequence[str], order_cols: Seq
     # entirely in plans that use none of its outputs.
     out = rows.join(offsets, keys, "left")
     out = out.withColumns({n: F.col(f"__o_{n}") + F.col(f"__w_{n}") for n in measures})
-    helper = set(keys) | set(mcols) | set(within) | {f"__o_{n}" for n in measures} | {f"__b_{n}" for n in measures}
+    helper = set(keys) | set(mcols) | {c for c in within if c.startswith("__")} | {f"__o_{n}" for n in measures} \
+        | {f"__b_{n}" for n in measures}
     return out.drop(*[c for c in out.columns if c in helper])
 
 

@@ -200,11 +200,14 @@ def leakage_check_frame(rows: DataFrame, features: DataFrame) -> DataFrame:
     checked = features.select(CARD, TIME, ID, "card1_txn_count_past").join(
         recount, [features[CARD].eqNullSafe(recount[CARD]), features[TIME] == recount[TIME],
                   features[ID] == recount[ID]], "left")
-    leaks = checked.agg(F.count(F.when(
-        F.col("card1_txn_count_past") > F.coalesce(F.col("earlier_rows"), F.lit(0)), 1)).alias("future_leaks"))
-    counts = rows.agg(F.count(F.lit(1)).alias("merged_rows")).join(
-        features.agg(F.count(F.lit(1)).alias("feature_rows")), how="inner")
-    return counts.join(leaks, how="inner").select(
+    leaking = (F.col("card1_txn_count_past") > F.coalesce(F.col("earlier_rows"), F.lit(0))).cast("long")
+    # One global aggregation over the three tagged inputs (no join of one-row results).
+    tagged = rows.select(F.lit(1).alias("m"), F.lit(0).alias("f"), F.lit(0).cast("long").alias("leak")) \
+        .unionByName(features.select(F.lit(0).alias("m"), F.lit(1).alias("f"), F.lit(0).cast("long").alias("leak"))) \
+        .unionByName(checked.select(F.lit(0).alias("m"), F.lit(0).alias("f"), leaking.alias("leak")))
+    sums = tagged.agg(F.sum("m").cast("long").alias("merged_rows"), F.sum("f").cast("long").alias("feature_rows"),
+                      F.coalesce(F.sum("leak"), F.lit(0)).cast("long").alias("future_leaks"))
+    return sums.select(
         "merged_rows", "feature_rows", (F.col("merged_rows") == F.col("feature_rows")).alias("rows_match"),
         F.lit(LABEL in feature_cols).alias("label_is_feature"), "future_leaks")
 

@@ -109,10 +109,11 @@ def snapshot_frame(spark: SparkSession, metrics_path: str, cases_path: str) -> D
         F.format_string("%.3f%%", F.col("approve_fraud_rate") * 100).alias("approve_fraud_rate"))
     c = cases.select(*[F.col(f"route_counts.{s}").cast("string").alias(f"{s.lower()}_cases")
                        for s in ("Approve", "Flag", "Block")])
-    wide = m.join(c, how="inner")
-    stack = F.explode(F.array(*[F.struct(F.lit(name).alias("figure"), F.col(name).alias("value"))
-                                for name in wide.columns]))
-    return wide.select(stack.alias("s")).select("s.figure", "s.value")
+    def stacked(df: DataFrame) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(name).alias("figure"), F.col(name).alias("value")) for name in df.columns])
+        return df.select(F.explode(cells).alias("s")).select("s.figure", "s.value")
+
+    return stacked(m).unionByName(stacked(c))
 
 
 def read_report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
