@@ -112,3 +112,11 @@ def test_nan_to_null_only_touches_doubles(spark):
     df = spark.createDataFrame([(float("nan"), "NaN")], "x double, s string")
     r = nan_to_null(df).select(F.col("x").isNull().alias("n"), "s").first()
     assert r.n and r.s == "NaN"
+
+
+def test_profile_as_of_ignores_later_rows(spark):
+    rows = _graph_rows(spark)
+    p = {r.card1: r for r in prof.card_profile(rows, as_of=150).collect()}
+    assert list(p) == [1] and p[1].txn_count == 1 and p[1].amt_mean == 10.0 and p[1].device_degree == 1
+    d = prof.profile_defaults_frame(rows, as_of=150).first()
+    assert d.amt_mean_default == 10.0
