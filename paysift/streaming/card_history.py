@@ -82,6 +82,7 @@ def run_card_history(spark: SparkSession, payments: DataFrame, output: str, chec
 
 
 def stream_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior payment count and mean amount per card, computed over the payments read as a stream."""
     output, checkpoint = job_folders(spark, "card-history")
     payments = read_table_stream(spark, data_dir, "payments", schemas.PAYMENTS)
     return run_card_history(spark, payments, output, checkpoint)

@@ -49,6 +49,7 @@ def run_resolution(spark: SparkSession, replies: DataFrame, decisions: DataFrame
 
 
 def stream_recovery_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery resolution kept current while replies stream in; the final state after all replies."""
     output, checkpoint = job_folders(spark, "recovery")
     decisions = decisions_frame(spark, data_dir)
     replies = read_table_stream(spark, data_dir, "flag_replies", schemas.FLAG_REPLIES)
