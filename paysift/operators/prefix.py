@@ -45,7 +45,7 @@ def null_safe_keys(df: DataFrame, cols: Sequence[str], prefix: str = "__k") -> t
     return (df.withColumns(exprs) if exprs else df), names
 
 
-def monotone_bucket(x: Column | str, scale: float = 1.0, per_doubling: int = 256) -> Column:
+def monotone_bucket(x: Column | str, scale: float = 1.0, per_doubling: int = 64) -> Column:
     """Order-preserving bucket for any double: sign(x) * floor(log2(|x| * scale + 1) * per_doubling)."""
     col = F.col(x) if isinstance(x, str) else x
     mag = F.floor(F.log2(F.abs(col) * F.lit(scale) + F.lit(1.0)) * F.lit(per_doubling))

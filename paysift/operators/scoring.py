@@ -13,11 +13,11 @@ from paysift.functions.routing import (DEFAULT_APPROVE_THRESHOLD, DEFAULT_BLOCK_
 from paysift.operators.prefix import monotone_bucket, running_before
 from paysift.sources.schemas import ID
 
-# Ranking buckets for probabilities in [0, 1]: logarithmic, 1024 per doubling
-# (each bucket spans about 0.07 % of its values), so even a narrow band where
-# probabilities crowd is split into small window partitions.
+# Ranking buckets for probabilities in [0, 1]: logarithmic, 128 per doubling
+# (each bucket spans about 0.5 % of its values, a few thousand distinct
+# 9-decimal probabilities at most in a crowded band), so window partitions stay small.
 PROBABILITY_BUCKET_SCALE = 1e9
-PROBABILITY_BUCKETS_PER_DOUBLING = 1024
+PROBABILITY_BUCKETS_PER_DOUBLING = 128
 
 
 def probability_bucket(p: Column | str) -> Column:
