@@ -129,3 +129,18 @@ def test_choose_flag_messages(spark):
     assert got[1].message == "Kami nampak transaksi luar biasa. Adakah anda buat? Balas YA atau TIDAK."
     assert got[2].source == "template" and got[2].language == "english" and "this transaction." in got[2].message
     assert got[3].source == "template" and "RM12.50" in got[3].message
+
+
+def test_flag_prompts_cover_languages_and_reading_levels(spark):
+    flagged = spark.createDataFrame([(1, ["unusual amount pattern"]), (2, [])], "TransactionID long, reasons array<string>")
+    amounts = spark.createDataFrame([(1, 39.0), (2, None)], "TransactionID long, TransactionAmt double")
+    got = ex.build_flag_prompts(flagged, amounts).collect()
+    assert len(got) == 8
+    assert {(r.language, r.low_literacy) for r in got if r.TransactionID == 1} == {
+        ("english", False), ("english", True), ("bahasa_melayu", False), ("bahasa_melayu", True)}
+    one_en = [r for r in got if r.TransactionID == 1 and r.language == "english" and not r.low_literacy][0]
+    assert "39.00" in one_en.prompt and "unusual amount pattern" in one_en.prompt and one_en.amount_known
+    one_ms = [r for r in got if r.TransactionID == 1 and r.language == "bahasa_melayu" and not r.low_literacy][0]
+    assert "corak jumlah yang luar biasa" in one_ms.prompt and "transaksi RM39.00 ini" in one_ms.prompt
+    two = [r for r in got if r.TransactionID == 2 and r.language == "english" and r.low_literacy][0]
+    assert not two.amount_known and "an unknown amount" in two.prompt and "transaction behavior" in two.prompt
