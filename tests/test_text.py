@@ -144,3 +144,16 @@ def test_flag_prompts_cover_languages_and_reading_levels(spark):
     assert "corak jumlah yang luar biasa" in one_ms.prompt and "transaksi RM39.00 ini" in one_ms.prompt
     two = [r for r in got if r.TransactionID == 2 and r.language == "english" and r.low_literacy][0]
     assert not two.amount_known and "an unknown amount" in two.prompt and "transaction behavior" in two.prompt
+
+
+def test_cents_rounding_follows_the_stored_double(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    rng = random.Random(3)
+    values = [76.165, 1.005, 0.125, 0.375, 2.675, 92.825, 0.0, 99.995, 1e-9]
+    values += [round(rng.uniform(0, 2000), 3) for _ in range(3000)] + [rng.uniform(0, 500) for _ in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(tx.round_cents_half_even(F.col("x"))).collect()]
+    for v, g in zip(values, got):
+        assert g == float(Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)), v
