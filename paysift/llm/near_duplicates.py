@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .common import column, stored, table, unpacked, whole_row
 from .textarrays import scramble, shingles, slices, word_hashes
@@ -158,13 +158,14 @@ def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``class_id``: the smallest id among all documents that a chain of near-duplicates leads to.
+    """Add ``class_id``, the smallest id among all documents that a chain of near-duplicates leads to, and ``kept``,
+    which is true for one row of each class.
 
     Two texts are near-duplicates if the probability Jaccard similarity of their five-word shingles, weighted by how often they
     occur, is at least ``threshold``. Candidates come from banded signatures and are verified exactly. Equal texts are one class,
     empty and null ones too; blank texts that differ have no shingles and stay alone. Rows that repeat an id are one
-    document, similar to whatever any of its texts is similar to. Rows without an id get a null class. An input column named ``class_id`` is
-    replaced.
+    document, similar to whatever any of its texts is similar to. Rows without an id get a null class and are kept. Input columns of the two
+    names are replaced.
 
     Only one text of each set of copies takes part in the search. Two texts that are similar to each other, but to none of
     the leaders of their buckets, can be missed; so is a pair at exactly 0.8 with probability 0.00003.
@@ -178,9 +179,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_co
     same = copies.join(firsts, ["h1", "h2"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     classes = components(links.union(same)).select(F.col("id").alias("member"), "root")
     joined = docs.select(whole_row(docs).alias("row"), docs[id_col].cast("long").alias("id")).join(classes, F.col("id") == F.col("member"), "left")
-    return unpacked(joined, "row", docs.columns, class_id=F.coalesce("root", "id"))
+    # The join has already brought the rows of an id together.
+    first = F.row_number().over(Window.partitionBy("id").orderBy("id")) == 1
+    joined = joined.select("row", "id", F.coalesce("root", "id").alias("class"), first.alias("first"))
+    return unpacked(joined, "row", docs.columns, class_id=F.col("class"),
+                    kept=F.col("id").isNull() | ((F.col("id") == F.col("class")) & F.col("first")))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of each document."""
-    return near_duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id")
+    return near_duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id", "kept")

@@ -40,21 +40,21 @@ def mixing_exponent(totals: DataFrame, max_epochs: float, target_entropy: float
 
 
 def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, target_entropy: float | None = None, seed: int = 0,
-                source_col: str = "source", text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+                source_col: str = "source", tokens_col: str = "tokens", key_cols: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Repeat documents so that the tokens of each source have its target weight, in an order that mixes all sources.
 
-    Temperature mixing: a source's weight is its share of tokens (words) to the power of an exponent, bisected by
+    Temperature mixing: a source's weight is its share of tokens to the power of an exponent, bisected by
     :func:`mixing_exponent`. Every document appears at least once. A source's budget is filled epoch by epoch: each epoch is a new permutation of its
     documents, dealt in blocks by hash; the last one stops at the document that reaches the budget. No step needs more than one block of
     a source in one place.
 
     Returns the input columns, one row for each appearance, plus ``epoch`` (int, from 0) and ``place`` (double, 0 to 1): reading by ``place`` keeps
     the sources' weights even throughout. They replace input columns of those names. A null source is a source of its
-    own. Texts without words count as one token. Rows that are equal in id and text share their place.
+    own. Rows with no or unknown tokens count as one token. Rows that are equal in ``key_cols`` follow each other.
     """
     rows = docs.select(whole_row(docs).alias("row"), column(docs, source_col).cast("string").alias("source"),
-                       F.greatest(F.size(words_of(column(docs, text_col))), F.lit(1)).cast("double").alias("tokens"),
-                       F.xxhash64(column(docs, id_col), column(docs, text_col)).alias("key"))
+                       F.greatest(F.coalesce(column(docs, tokens_col), F.lit(1)), F.lit(1)).cast("double").alias("tokens"),
+                       F.xxhash64(*[column(docs, c) for c in key_cols]).alias("key"))
     rows = rows.withColumn("name", F.struct("source"))          # a struct joins nulls too
     totals = stored(rows.groupBy("name").agg(F.sum("tokens").alias("tokens")), "source-tokens")
     if totals.isEmpty():
@@ -78,6 +78,6 @@ def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, target_entropy:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every appearance of each document in the mixture, with its place."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "source", "epoch", "place")
+    """Every appearance of each document in the mixture, with its place. Tokens are words."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", F.size(words_of(F.col("text"))).alias("tokens"))
+    return mix_sources(docs).select("doc_id", "source", "tokens", "epoch", "place")
