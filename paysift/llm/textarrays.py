@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 # One random number for each byte: the same for both cases of A-Z, none for white space.
 BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]
@@ -20,7 +20,7 @@ def powers(n: int) -> np.ndarray:
     """Powers 0 to n - 1 of an odd number modulo 2^64, and of its inverse."""
     global _powers
     if _powers.shape[1] < n:
-        steps = np.ones((2, max(n, 2 * SLICE_BYTES)), dtype=np.uint64)
+        steps = np.ones((2, max(n, SLICE_BYTES)), dtype=np.uint64)
         steps[:, 1:] = np.array([[BASE], [pow(BASE, -1, 2**64)]], dtype=np.uint64)
         _powers = np.multiply.accumulate(steps, axis=1)
     return _powers[:, :n]
