@@ -153,36 +153,25 @@ def choose_flag_messages(flagged: DataFrame, amounts: DataFrame, messages: DataF
                     F.when(use_generated, F.col("m.cleaned_text")).otherwise(template).alias("message"))
 
 
-# Prompt wording for the offline message writer, per language and reading level.
-PROMPT_STYLE = {
-    (tx.ENGLISH, False): "plain, simple English",
-    (tx.ENGLISH, True): "very plain English with short words",
-    (tx.MALAY, False): "very simple Malaysian Malay (Bahasa Melayu, not Indonesian)",
-    (tx.MALAY, True): "extremely simple Malaysian Malay (Bahasa Melayu, not Indonesian)",
-}
-PROMPT_CLOSING = {
-    tx.ENGLISH: "End by asking them to reply YES to confirm or NO to block it.",
-    tx.MALAY: "End with: Balas YA untuk sahkan atau TIDAK untuk sekat. Write 'anda' in lower case "
-              "inside sentences and use 'Adakah', not 'Apakah'.",
-}
+# What the prompt asks for, per language and reading level, and the reply words that the message must offer.
+PROMPT_LANGUAGES = {tx.ENGLISH: ("English", "YES", "NO"), tx.MALAY: ("Malay as spoken in Malaysia", "YA", "TIDAK")}
+PROMPT_LEVELS = {False: "an adult who reads news", True: "someone who reads slowly: short, common words only"}
 
 
 def build_flag_prompts(flagged_with_reasons: DataFrame, amounts: DataFrame) -> DataFrame:
-    """One prompt per flagged payment, language and reading level, for an offline text generator."""
+    """One prompt per flagged payment, language and reading level, for an offline text generator.
+
+    Each is a short brief of named facts; an unknown amount is left out.
+    """
     j = flagged_with_reasons.select(ID, "reasons").join(amounts, ID, "left")
-    amt = F.col(AMOUNT)
-    amount_text = F.when(amt.isNull(), F.lit("an unknown amount")).otherwise(tx.money_text(amt))
+    amount = F.when(F.col(AMOUNT).isNull(), "").otherwise(
+        F.concat(F.lit("Amount: RM"), tx.money_text(F.col(AMOUNT)), F.lit("\n")))
     variants = []
-    for (lang, low), style in PROMPT_STYLE.items():
-        prompt = F.concat(
-            F.lit("You write security messages for a digital wallet customer. A payment of "), amount_text,
-            F.lit(" was held for review. Why: "), tx.localized_reasons(F.col("reasons"), lang),
-            F.lit(f". Write exactly two sentences in {style}. Say there was unusual activity on "),
-            tx.transaction_phrase(lang, amt),
-            F.lit(" and mention the reason without technical names, then ask whether they made it. "),
-            F.lit(PROMPT_CLOSING[lang]),
-            F.lit(" Return only the message: no introduction, notes, translation, quotes or lists."))
-        variants.append(F.struct(F.lit(lang).alias("language"), F.lit(low).alias("low_literacy"),
-                                 amt.isNotNull().alias("amount_known"), prompt.alias("prompt")))
-    return j.select(ID, F.explode(F.array(*variants)).alias("v")).select(
-        ID, "v.language", "v.low_literacy", "v.amount_known", "v.prompt")
+    for language, (name, yes, no) in PROMPT_LANGUAGES.items():
+        for low, reader in PROMPT_LEVELS.items():
+            prompt = F.concat(
+                F.lit("Task: text message asking a customer whether a paused payment is theirs\n"), amount,
+                F.lit("Signals: "), tx.localized_reasons(F.col("reasons"), language),
+                F.lit(f"\nLanguage: {name}\nReader: {reader}\nReplies offered: {yes} (mine), {no} (not mine)\nLength: under 40 words"))
+            variants.append(F.struct(F.lit(language).alias("language"), F.lit(low).alias("low_literacy"), prompt.alias("prompt")))
+    return j.select(ID, F.explode(F.array(*variants)).alias("v")).select(ID, "v.language", "v.low_literacy", "v.prompt")

@@ -13,8 +13,8 @@ ERROR = "error"
 # Gates: Approve/Block p95 under 50 ms, Flag p95 under 1000 ms.
 FAST_ROUTE_P95_MS = 50.0
 FLAG_P95_MS = 1000.0
-# Groups smaller than this get exact percentiles in the approximate report.
-APPROX_EXACT_BELOW = 200
+# Ranks that the approximate report asks of each sketch.
+APPROX_RANKS = 1000
 APPROX_ACCURACY = 10000
 MS_DECIMAL = "decimal(20,3)"
 
@@ -66,25 +66,20 @@ def latency_report(log: DataFrame) -> DataFrame:
 
 
 def approx_latency_percentiles(log: DataFrame) -> DataFrame:
-    """Percentiles from mergeable quantile sketches; groups under 200 rows are ranked exactly."""
+    """Percentiles from mergeable quantile sketches: exact for groups under ``APPROX_RANKS`` rows, close above.
+
+    The sketch gives the values at evenly spaced ranks; each percentile is the one at the middle of its nearest-rank
+    position.
+    """
     g = _grouped(log)
-    qs = list(QUANTILES.values())
-    per = g.groupBy("response_profile", "grp").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.percentile_approx("roundtrip_ms", qs, APPROX_ACCURACY).alias("q"))
-    tot = g.groupBy("response_profile").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.percentile_approx("roundtrip_ms", qs, APPROX_ACCURACY).alias("q")).withColumn("grp", F.lit(OVERALL))
-    approx = per.unionByName(tot)
-    small = approx.where(F.col("request_count") < APPROX_EXACT_BELOW).select("response_profile", "grp")
-    rows = g.select("response_profile", "grp", "roundtrip_ms").unionByName(
-        g.select("response_profile", F.lit(OVERALL).alias("grp"), "roundtrip_ms"))
-    # Only groups with fewer than APPROX_EXACT_BELOW rows reach this list collection.
-    lists = rows.join(F.broadcast(small), ["response_profile", "grp"], "left_semi") \
-        .groupBy("response_profile", "grp").agg(F.sort_array(F.collect_list("roundtrip_ms")).alias("v"))
-    exact = lists.select("response_profile", "grp", *[
-        F.element_at(F.col("v"), (F.bround((F.size("v") - 1) * F.lit(q), 0) + 1).cast("int")).alias(f"x_{name}")
-        for name, q in QUANTILES.items()])
-    j = approx.join(exact, ["response_profile", "grp"], "left")
-    return j.select("response_profile", "grp", "request_count", *[
-        _ms(F.coalesce(F.col(f"x_{name}"), F.col("q")[i])).alias(name) for i, name in enumerate(QUANTILES)])
+    ranks = F.percentile_approx("roundtrip_ms", [i / APPROX_RANKS for i in range(APPROX_RANKS + 1)], APPROX_ACCURACY)
+    sketch = [F.count(F.lit(1)).alias("request_count"), F.count("roundtrip_ms").alias("n"), ranks.alias("at")]
+    groups = g.groupBy("response_profile", "grp").agg(*sketch).unionByName(
+        g.groupBy("response_profile").agg(*sketch).withColumn("grp", F.lit(OVERALL)))
+
+    def nearest(q: float) -> Column:
+        position = F.bround((F.col("n") - 1) * F.lit(q), 0)
+        return F.get("at", F.round((position + 0.5) / F.col("n") * APPROX_RANKS).cast("int"))
+
+    return groups.select("response_profile", "grp", "request_count",
+                         *[_ms(nearest(q)).alias(name) for name, q in QUANTILES.items()])

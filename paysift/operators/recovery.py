@@ -56,9 +56,8 @@ def resolve(decisions: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def recovery_resolution(decisions: DataFrame, replies: DataFrame) -> DataFrame:
-    flagged = decisions.where(F.col("status") == FLAG).select(ID)
-    relevant = replies.join(flagged, ID, "left_semi")
-    return resolve(decisions, first_replies(relevant))
+    """Resolution of every decided payment; replies to payments that are not flagged have no effect."""
+    return resolve(decisions, first_replies(replies))
 
 
 def confirmation_copy(spark: SparkSession, resolution: DataFrame) -> DataFrame:

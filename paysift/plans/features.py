@@ -310,7 +310,8 @@ def sample_fixed_fraction_frame(payments: DataFrame, frac: float = 0.10, seed: i
     ordered = Window.partitionBy("__stratum").orderBy("__draw", *cols)
     kept = keyed.withColumns({"__n": F.count(F.lit(1)).over(w), "__rn": F.row_number().over(ordered)}) \
         .where(F.col("__rn") <= F.bround(F.col("__n") * F.lit(frac), 0)).select(*cols)
-    if kept.limit(1).count() == 0:
+    sizes = payments.groupBy(stratum.alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    if not sizes.agg(F.sum(F.bround(F.col("n") * F.lit(frac), 0))).first()[0]:
         return payments.orderBy(ID).limit(1)
     return kept
 

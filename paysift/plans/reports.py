@@ -11,7 +11,7 @@ from paysift.plans import decisions as dec
 from paysift.plans.features import export_payloads_frame
 from paysift.sources import sinks
 from paysift.sources.schemas import ID
-from paysift.sources.tables import load_payments_typed, read_table
+from paysift.sources.tables import load_payments_typed, path_exists, read_table
 from paysift.session import work_dir
 
 
@@ -82,9 +82,10 @@ def write_cases_document(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """Representative case per route with thresholds, counts and the payment's compact payload."""
     decisions = dec.decisions_frame(spark, data_dir)
     cases = dec.find_representative_cases_frame(spark, decisions)
-    payloads = export_payloads_frame(load_payments_typed(spark, data_dir)).groupBy(ID).agg(
-        F.first("payload").alias("payload"))
-    rows = cases.join(payloads, ID, "left").collect()
+    cases = cases.collect()                      # one for each route
+    chosen = load_payments_typed(spark, data_dir).where(F.col(ID).isin([r[ID] for r in cases]))
+    payloads = {r[ID]: r["payload"] for r in export_payloads_frame(chosen).groupBy(ID).agg(F.min("payload").alias("payload")).collect()}
+    rows = [r.asDict() | {"payload": payloads.get(r[ID])} for r in cases]
     doc = {"thresholds": {"approve": dec.APPROVE_T, "block": dec.BLOCK_T},
            "route_counts": {r["status"]: r["route_count"] for r in rows},
            "cases": {r["status"]: {ID: r[ID], "risk_score": r["risk_score"], "probability": r["probability"],
@@ -95,11 +96,9 @@ def write_cases_document(spark: SparkSession, data_dir: str, out_dir: str) -> di
 
 def snapshot_frame(spark: SparkSession, metrics_path: str, cases_path: str) -> DataFrame:
     """Headline figures formatted for display; missing documents give an empty snapshot."""
-    try:
-        metrics = spark.read.json(metrics_path)
-        cases = spark.read.json(cases_path)
-    except Exception:
+    if not (path_exists(spark, metrics_path) and path_exists(spark, cases_path)):
         return spark.createDataFrame([], "figure string, value string")
+    metrics, cases = spark.read.json(metrics_path), spark.read.json(cases_path)
     m = metrics.select(
         F.format_string("%.4f", F.col("roc_auc")).alias("roc_auc"),
         F.format_string("%.4f", F.col("pr_auc")).alias("pr_auc"),

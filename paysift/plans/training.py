@@ -32,12 +32,14 @@ from paysift.operators.split import class_weight, row_weights, time_split, train
 from paysift.plans.features import feature_table, joined_rows, leakage_check_frame
 from paysift.session import ensure_checkpoint_dir
 from paysift.sources import schemas, sinks
-from paysift.sources.schemas import ID, LABEL
+from paysift.sources.schemas import DEVICE, ID, LABEL
+from paysift.sources.tables import content_key, path_exists, table_path
 
-BUNDLE_FORMAT = 1
+BUNDLE_FORMAT = 2
 DEGREE_FEATURES = ("card1_device_degree", "card1_email_degree")
 # The split orders rows by (time, id) and numbers exact ties by a hash of the raw joined columns.
-RAW_COLUMNS = [f.name for f in schemas.PAYMENTS.fields] + [f.name for f in schemas.IDENTITY.fields if f.name != ID]
+# Rows of one payment can differ in label and device; these order them repeatably.
+TIE_COLUMNS = [LABEL, DEVICE]
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,6 @@ class Bundle:
     numeric: list[str]
     categorical: list[str]
     encoder: DataFrame
-    encoder_sizes: dict[str, int]
     models: dict[str, object]
     platt: tuple[float, float] | None
     cutpoints: list[float | None]
@@ -82,24 +83,30 @@ def _registry_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/paysift-bundles"
 
 
+def _inputs_key(spark: SparkSession, data_dir: str, settings: str = "") -> str:
+    """Changes with the format, the settings and the files of the input tables."""
+    content = content_key(spark, *[table_path(data_dir, t) for t in ("payments", "payment_identity")])
+    return hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}|{content}|{settings}".encode()).hexdigest()[:16]
+
+
 def _registry_path(spark: SparkSession, data_dir: str, variant: Variant) -> str:
     """Bundle folder for (inputs, variant) under the configured shared folder, stable across applications."""
-    key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}|{variant}".encode()).hexdigest()[:16]
+    key = _inputs_key(spark, data_dir, f"{variant}|{mdl.BOOSTER_A}|{mdl.BOOSTER_B}")
     return f"{_registry_root(spark)}/{variant.name}-{key}"
 
 
 def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled feature rows with their split, written once per input folder and shared by every variant.
+    """Labelled feature rows with their split, written once per state of the inputs and shared by every variant.
 
     Writing the table cuts the lineage of the feature plan and guarantees all
     variants train and validate on exactly the same rows.
     """
-    key = hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    key = _inputs_key(spark, data_dir)
     prefix = f"{_registry_root(spark)}/split-rows-{key}"
     path = _find_complete(spark, prefix, "_SUCCESS")
     if path is None:
         path = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=RAW_COLUMNS), path)
+        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=TIE_COLUMNS), path)
     return spark.read.parquet(path)
 
 
@@ -118,12 +125,6 @@ def _find_complete(spark: SparkSession, prefix: str, marker: str) -> str | None:
     return paths[0]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-table rows with a label (each row as it is)."""
     return feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
@@ -145,10 +146,9 @@ def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: V
     encoder = enc.fit_ordinal_encoder(imputed.where(F.col("split") == "train"), categorical)
     sinks.write_table(encoder, f"{out}/encoder")
     encoder = spark.read.parquet(f"{out}/encoder")
-    sizes = enc.encoder_sizes(encoder)
     weights = class_weight(imputed.where(F.col("split") == "train")).first()
     pos_weight, neg_weight = row_weights(weights, variant.weighting if variant.weighted else "none")
-    encoded = enc.assemble(enc.apply_ordinal_encoder(imputed, encoder, categorical, sizes), numeric, categorical)
+    encoded = enc.assemble(enc.apply_ordinal_encoder(imputed, encoder, categorical), numeric, categorical)
     model_input = encoded.select(ID, "split", F.col(LABEL).cast("double").alias("label"),
                                  F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(neg_weight))
                                  .alias("weight"),
@@ -158,7 +158,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: V
               .agg(F.count("*").alias("n")).collect()}
     return {"numeric": numeric, "categorical": categorical, "pos_weight": pos_weight,
             "positives": weights["positives"], "negatives": weights["negatives"],
-            "encoder_sizes": sizes, "split_counts": {s: counts.get(s, 0) for s in ("train", "calib", "valid")}}
+            "split_counts": {s: counts.get(s, 0) for s in ("train", "calib", "valid")}}
 
 
 def _ensemble(models: dict[str, object], df: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant
                       f"{out}/calibration")
     manifest = {
         "variant": variant.name, "numeric": info["numeric"], "categorical": info["categorical"],
-        "encoder_sizes": info["encoder_sizes"], "models": sorted(models), "platt": list(platt) if platt else None,
+        "models": sorted(models), "platt": list(platt) if platt else None,
         "cutpoints": cutpoints, "thresholds": list(thresholds), "pool": chosen["pool"],
         "pos_weight": info["pos_weight"], "split_counts": info["split_counts"], "metrics": metrics, **extra,
     }
@@ -291,7 +291,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     models = {k: GBTClassificationModel.load(f"{path}/model_{k}") for k in manifest["models"]}
     return Bundle(
         path=path, numeric=manifest["numeric"], categorical=manifest["categorical"],
-        encoder=spark.read.parquet(f"{path}/encoder"), encoder_sizes=manifest["encoder_sizes"], models=models,
+        encoder=spark.read.parquet(f"{path}/encoder"), models=models,
         platt=tuple(manifest["platt"]) if manifest["platt"] else None, cutpoints=manifest["cutpoints"],
         thresholds=tuple(manifest["thresholds"]), defaults=manifest["defaults"],
         profile=spark.read.parquet(f"{path}/card_profile"),
@@ -299,7 +299,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 
 def bundle_for(spark: SparkSession, data_dir: str, variant: Variant = FULL) -> Bundle:
-    """The bundle trained on ``data_dir``: loaded when already saved, trained and saved otherwise."""
+    """The bundle trained on the tables in ``data_dir`` as they are now: loaded when saved before, else trained."""
     prefix = _registry_path(spark, data_dir, variant)
     path = _find_complete(spark, prefix, "manifest.json")
     if path is None:
@@ -351,7 +351,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.where(F.col("split") == "train")
     model = mdl.fit_logistic(train, "weight")
     path = f"{b.path}/model_logistic"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         model.write().save(path)
     valid = mdl.model_probability(model, data.where(F.col("split") == "valid"), "probability")
     r = met.ranking_metrics(valid.select("probability", "label")).first()
@@ -400,19 +400,19 @@ def labelled_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / calibration / validation label per labelled feature row."""
     rows = labelled_joined_rows(spark, data_dir)
-    return time_split(rows, tiebreak_cols=RAW_COLUMNS).select(ID, "TransactionDT", "split")
+    return time_split(rows, tiebreak_cols=TIE_COLUMNS).select(ID, "TransactionDT", "split")
 
 
 def training_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and fraud rate per split."""
     rows = labelled_joined_rows(spark, data_dir)
-    return training_summary(spark, time_split(rows, tiebreak_cols=RAW_COLUMNS))
+    return training_summary(spark, time_split(rows, tiebreak_cols=TIE_COLUMNS))
 
 
 def class_weight_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-class weight from the training rows."""
     rows = labelled_joined_rows(spark, data_dir)
-    return class_weight(time_split(rows, tiebreak_cols=RAW_COLUMNS).where(F.col("split") == "train"))
+    return class_weight(time_split(rows, tiebreak_cols=TIE_COLUMNS).where(F.col("split") == "train"))
 
 
 def feature_column_types_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,5 +432,5 @@ def ordinal_encode_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal codes of categorical values seen in training rows (categorical features are all raw columns)."""
     _, categorical = enc.column_kinds(feature_table(spark, data_dir).schema)
     rows = labelled_joined_rows(spark, data_dir)
-    train = enc.impute(time_split(rows, tiebreak_cols=RAW_COLUMNS), [], categorical).where(F.col("split") == "train")
+    train = enc.impute(time_split(rows, tiebreak_cols=TIE_COLUMNS), [], categorical).where(F.col("split") == "train")
     return enc.fit_ordinal_encoder(train, categorical)

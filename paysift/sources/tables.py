@@ -55,6 +55,18 @@ def conform(df: DataFrame, declared: T.StructType, source: str = "input") -> Dat
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def content_key(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file under ``paths`` is added, removed or rewritten (no data is read)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    n, total = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}-{total or 0:x}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` against a declared schema; NaN becomes null in double columns.
 

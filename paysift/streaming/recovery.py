@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from paysift.functions.routing import FLAG
 from paysift.operators import recovery as rec
 from paysift.plans.decisions import decisions_frame
-from paysift.sources import schemas
+from paysift.session import work_dir
+from paysift.sources import schemas, sinks
 from paysift.sources.schemas import ID
+from paysift.sources.tables import path_exists
 from paysift.streaming.runner import job_folders, read_table_stream, run_available_now
 
 BEST_REPLY_FIELDS = ("reply_at", "reply_id", "act", "channel", "language")
@@ -22,7 +24,7 @@ def best_reply_stream(replies: DataFrame, flagged: DataFrame) -> DataFrame:
     aggregation state holds one entry per flagged payment. No watermark: a
     reply honoured however late it arrives.
     """
-    relevant = rec.counting_replies(replies).join(F.broadcast(flagged), ID, "left_semi")
+    relevant = rec.counting_replies(replies).join(flagged, ID, "left_semi")
     return relevant.groupBy(ID).agg(F.min(F.struct(*BEST_REPLY_FIELDS)).alias("r"))
 
 
@@ -36,9 +38,9 @@ def run_resolution(spark: SparkSession, replies: DataFrame, decisions: DataFrame
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
     run_available_now(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    try:
+    if path_exists(spark, output):
         emitted = spark.read.parquet(output).drop("batch_id")
-    except Exception:
+    else:       # no reply has come in yet
         emitted = spark.createDataFrame([], f"{ID} bigint, r struct<reply_at:timestamp, reply_id:bigint, "
                                             "act:string, channel:string, language:string>")
     best = emitted.groupBy(ID).agg(F.min("r").alias("r")).select(
@@ -51,6 +53,8 @@ def run_resolution(spark: SparkSession, replies: DataFrame, decisions: DataFrame
 def stream_recovery_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery resolution kept current while replies stream in; the final state after all replies."""
     output, checkpoint = job_folders(spark, "recovery")
-    decisions = decisions_frame(spark, data_dir)
+    stored = f"{work_dir(spark, 'recovery-decisions')}/decisions"
+    sinks.write_table(decisions_frame(spark, data_dir), stored)
+    decisions = spark.read.parquet(stored)
     replies = read_table_stream(spark, data_dir, "flag_replies", schemas.FLAG_REPLIES)
     return run_resolution(spark, replies, decisions, output, checkpoint)

@@ -50,3 +50,21 @@ def test_approx_latency_within_rank_tolerance(spark, root):
         assert r.request_count == exact[(r.response_profile, r.grp)].request_count == n
         for col, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
             assert _rank_ok(getattr(r, col), [round(v, 3) for v in values], round((n - 1) * q), n)
+
+
+def test_approx_latency_is_exact_for_small_groups_and_close_for_large(spark):
+    from paysift.operators.latency import QUANTILES, approx_latency_percentiles
+
+    sizes = (1, 2, 60, 199, 200, 999, 5000)
+    log = spark.createDataFrame([(f"p{n}", "Flag", float(i * i % 7919)) for n in sizes for i in range(n)],
+                                "response_profile string, status string, roundtrip_ms double")
+    for r in approx_latency_percentiles(log).collect():
+        n = int(r.response_profile[1:])
+        values = sorted(float(i * i % 7919) for i in range(n))
+        for name, q in QUANTILES.items():
+            at = round((n - 1) * q)
+            assert r.request_count == n
+            if n < 1000:
+                assert r[name] == values[at]
+            else:
+                assert values[at - n // 500] <= r[name] <= values[min(at + n // 500, n - 1)]

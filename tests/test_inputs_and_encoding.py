@@ -89,7 +89,7 @@ def test_impute_and_ordinal_codes(spark):
     codes = enc.fit_ordinal_encoder(imputed.where("TransactionID <= 3"), ["card2", "ProductCD"])
     table = {(r.feature_name, r.value): r.code for r in codes.collect()}
     assert table[("ProductCD", " W")] == 0 and table[("ProductCD", "W")] == 1 and table[("ProductCD", "missing")] == 2
-    applied = enc.apply_ordinal_encoder(imputed, codes, ["card2", "ProductCD"], enc.encoder_sizes(codes))
+    applied = enc.apply_ordinal_encoder(imputed, codes, ["card2", "ProductCD"])
     assert {r.TransactionID: r.ProductCD for r in applied.collect()}[4] == -1.0
 
 

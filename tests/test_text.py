@@ -139,11 +139,12 @@ def test_flag_prompts_cover_languages_and_reading_levels(spark):
     assert {(r.language, r.low_literacy) for r in got if r.TransactionID == 1} == {
         ("english", False), ("english", True), ("bahasa_melayu", False), ("bahasa_melayu", True)}
     one_en = [r for r in got if r.TransactionID == 1 and r.language == "english" and not r.low_literacy][0]
-    assert "39.00" in one_en.prompt and "unusual amount pattern" in one_en.prompt and one_en.amount_known
+    assert "RM39.00" in one_en.prompt and "unusual amount pattern" in one_en.prompt and "YES" in one_en.prompt
     one_ms = [r for r in got if r.TransactionID == 1 and r.language == "bahasa_melayu" and not r.low_literacy][0]
-    assert "corak jumlah yang luar biasa" in one_ms.prompt and "transaksi RM39.00 ini" in one_ms.prompt
+    assert "corak jumlah yang luar biasa" in one_ms.prompt and "TIDAK" in one_ms.prompt
     two = [r for r in got if r.TransactionID == 2 and r.language == "english" and r.low_literacy][0]
-    assert not two.amount_known and "an unknown amount" in two.prompt and "transaction behavior" in two.prompt
+    assert "RM" not in two.prompt and "transaction behavior" in two.prompt
+    assert len({r.prompt for r in got if r.TransactionID == 2}) == 4
 
 
 def test_cents_rounding_follows_the_stored_double(spark):
