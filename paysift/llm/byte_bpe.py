@@ -13,13 +13,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tokenizers import models
 
-from .common import column, table, unpacked, whole_row
+from .common import column, small_batches, table, unpacked, whole_row
 
 # White space as Unicode defines it; the \s of Python's engines also takes the separators U+001C to U+001F.
 SPACE = r"\p{White_Space}"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_PIECES = 500_000        # distinct pieces of text that a worker remembers; about 100 MB
+CACHED_PIECES = 300_000        # distinct pieces of text that a worker remembers; about 60 MB
 
 
 def byte_characters() -> list[str]:
@@ -107,6 +107,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> D
 
     A null or empty text has no ids (an empty value). An input column named ``ids`` is replaced.
     """
+    small_batches(docs.sparkSession)
     encode = by_value("binary", rank_file, ByteBpe.encode, pa.binary())
     rows = docs.select(whole_row(docs).alias("row"), F.coalesce(column(docs, text_col), F.lit("")).alias("text"))
     return unpacked(rows.withColumn("codes", encode("text")), "row", docs.columns, ids=F.col("codes"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from .common import column, stored, table, unpacked, whole_row
+from .common import column, small_batches, stored, table, unpacked, whole_row
 from .textarrays import scramble, shingles, slices, word_hashes
 
 SIMILARITY = 0.8
@@ -170,6 +170,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_co
     Only one text of each set of copies takes part in the search. Two texts that are similar to each other, but to none of
     the leaders of their buckets, can be missed; so is a pair at exactly 0.8 with probability 0.00003.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(column(docs, text_col), F.lit("")).alias("text")).where("id is not null")
     copies = rows.select("id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
     firsts = stored(copies.groupBy("h1", "h2").agg(F.min("id").alias("first")), "first-copies")
