@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,3 +115,20 @@ def build_feature_rows(payments: DataFrame, identity: DataFrame,
     out = add_time_features(out)
     return out.select(*joined.columns, "hour", "day", "card1_txn_count_past", "card1_amt_mean_past",
                       *[name for _, name in GRAPH_PAIRS])
+
+
+def link_degrees(rows: DataFrame, pairs: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Attach one degree for each (left column, right column, feature name), such as the cards that share a device.
+
+    A degree counts the distinct right values seen with the row's left value. It is null where the row lacks either
+    value, and in every row where the table lacks either column. Without pairs, cards are linked to devices and emails.
+    """
+    out = rows
+    for left, right, name in pairs or [(CARD, attr, name) for attr, name in GRAPH_PAIRS]:
+        if not {left, right} <= set(rows.columns):
+            out = out.withColumn(name, F.lit(None).cast("long"))
+            continue
+        degrees = card_attribute_degree(rows, right, left, "__degree").withColumnRenamed(left, "__left")
+        out = out.join(degrees, out[left] == degrees["__left"], "left").withColumn(
+            name, F.when(F.col(right).isNotNull(), F.col("__degree")).cast("long")).drop("__left", "__degree")
+    return out

@@ -358,3 +358,14 @@ def write_payloads(df: DataFrame, out_dir: str) -> None:
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("payload"))
 
+
+
+# Links that show shared devices, shared mail addresses and a card's recipients.
+LINK_PAIRS = ((DEVICE, CARD, "device_card_degree"), (EMAIL, CARD, "email_card_degree"),
+              (CARD, "R_emaildomain", "card1_recipient_degree"), (CARD, "device_serial", "card1_serial_degree"))
+
+
+def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cards share each payment's device and email, and how many recipients its card has."""
+    return feat.link_degrees(joined_rows(spark, data_dir), LINK_PAIRS).select(
+        ID, CARD, DEVICE, EMAIL, "R_emaildomain", *[name for _, _, name in LINK_PAIRS])
