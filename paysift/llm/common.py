@@ -27,7 +27,7 @@ def whole_row(df: DataFrame) -> Column:
 
 def unpacked(df: DataFrame, row: str, names: list[str], **changed: Column) -> DataFrame:
     """Columns ``names`` of struct ``row``; ``changed`` replaces columns of the same name or adds new ones."""
-    field = lambda c: F.col(row).getField(c)
+    field = lambda c: F.col(row).getField(c)
     kept = [changed[c].alias(c) if c in changed else field(c).alias(c) for c in names]
     return df.select(*kept, *[v.alias(k) for k, v in changed.items() if k not in names])
 

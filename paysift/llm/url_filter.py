@@ -41,8 +41,8 @@ def features(url: Column) -> dict[str, Column]:
     """Lexical features; a null URL counts as an empty one."""
     url = F.coalesce(url, F.lit(""))
     host, path, size = host_of(url), path_of(url), F.greatest(F.char_length(url), F.lit(1))
-    count = lambda text, characters: F.char_length(text) - F.char_length(F.translate(text, characters, ""))
-    share = lambda c: (F.char_length(url) - F.char_length(F.replace(url, c, F.lit("")))) / size
+    count = lambda text, characters: F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+    share = lambda c: (F.char_length(url) - F.char_length(F.replace(url, c, F.lit("")))) / size
     entropy = F.aggregate(F.array_distinct(F.filter(F.split(url, ""), lambda c: c != "")), F.lit(0.0),
                           lambda total, c: total - share(c) * F.log2(share(c)))
     return {"length": F.char_length(url), "depth": count(path, "/"), "digits": count(url, "0123456789") / size, "entropy": entropy,

@@ -32,7 +32,7 @@ def docs(spark):
 
 def test_shared_lines_stay_in_the_first_document_only(docs):
     holders = defaultdict(set)
-    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
     for i, text in TEXTS:
         for line in (text or "").split("\n"):
             if i is not None:
@@ -44,7 +44,7 @@ def test_shared_lines_stay_in_the_first_document_only(docs):
         expected.append((i, "\n".join(kept), "extra", len(lines), len(lines) - len(kept)))
     found = drop_shared_lines(docs)
     assert found.columns == ["doc_id", "text", "row", "n_lines", "n_dropped"]
-    order = lambda r: (r[0] is None, r[0], r[1])
+    order = lambda r: (r[0] is None, r[0], r[1])
     assert sorted(map(tuple, found.collect()), key=order) == sorted(expected, key=order)
 
 
@@ -62,7 +62,7 @@ def test_rule_counts_match_plain_python(docs):
 
 
 def test_rules_reject_and_nulls_do_not(docs):
-    rules = lambda text: {"long": F.char_length(text) > 1000, "unknown": F.lit(None).cast("boolean")}
+    rules = lambda text: {"long": F.char_length(text) > 1000, "unknown": F.lit(None).cast("boolean")}
     assert {r["doc_id"] for r in apply_quality_rules(docs, rules).where("not kept").collect()} == {10}
     assert apply_quality_rules(docs.limit(0)).count() == 0
 

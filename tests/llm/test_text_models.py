@@ -89,7 +89,7 @@ def test_kneser_ney_and_katz_add_up_to_one():
 
 def test_trusted_text_is_kept_and_noise_is_not(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice(("ka", "lo", "mi", "ter", "un")) for _ in range(rng.randrange(1, 4)))
+    word = lambda: "".join(rng.choice(("ka", "lo", "mi", "ter", "un")) for _ in range(rng.randrange(1, 4)))
     good = [(i, " ".join(word() for _ in range(rng.randrange(5, 300))), "en") for i in range(300)]
     noise = [(1000 + i, "".join(rng.choice("#*XQZ!| ") for _ in range(400)), "en") for i in range(30)]
     odd = [(2000, None, "en"), (2001, "?!?! Q" * 50, None), (2002, "", "xx")]
@@ -102,7 +102,7 @@ def test_trusted_text_is_kept_and_noise_is_not(spark):
 
 def test_model_beats_single_words_on_held_out_text(spark):
     rng = random.Random(5)
-    text = lambda: " ".join(x for _ in range(40) for x in rng.choice((("red", "fox"), ("blue", "whale"), ("old", "owl"))))
+    text = lambda: " ".join(x for _ in range(40) for x in rng.choice((("red", "fox"), ("blue", "whale"), ("old", "owl"))))
     rows = [(i, text(), i % 7 == 0) for i in range(140)] + [(900, None, True), (901, "never seen", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     found = {r["doc_id"]: r for r in language_model.score_texts(docs, ~F.col("held_out")).collect()}
@@ -133,7 +133,7 @@ def test_shuffle_is_one_to_one_and_reproducible(spark):
         moved = sharding.permute(np.arange(n), n, 3)
         assert sorted(moved) == list(range(n)) and (sharding.permute(moved, n, 3, inverse=True) == np.arange(n)).all()
     rows = spark.createDataFrame([(i, f"t{i}") for i in range(100)] + [(None, None)] * 2, "id long, text string")
-    place = lambda df: sorted((r["id"] is None, r["id"], r["shard"], r["slot"]) for r in sharding.assign_shards(df, ["id", "text"], 7).collect())
+    place = lambda df: sorted((r["id"] is None, r["id"], r["shard"], r["slot"]) for r in sharding.assign_shards(df, ["id", "text"], 7).collect())
     found = place(rows)
     assert found == place(rows.repartition(5))
     slots = defaultdict(list)
