@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.routing import (DEFAULT_APPROVE_THRESHOLD, DEFAULT_BLOCK_THRESHOLD, identity_calibration,
                                        platt_calibration, route_status, score_from_cutpoints,
                                        score_without_reference)
-from paysift.operators.prefix import monotone_bucket, running_before
+from paysift.operators.prefix import monotone_bucket
 from paysift.sources.schemas import ID
 
 # Ranking buckets for probabilities in [0, 1]: logarithmic, 128 per doubling
@@ -42,26 +42,27 @@ def calibrate(ensemble: DataFrame, platt: tuple[float, float] | None = None) ->
     return ensemble.withColumn("probability", prob)
 
 
-def score_histogram(probabilities: DataFrame, prob_col: str = "probability") -> DataFrame:
-    """Distinct non-null probabilities with their count and the count at or below them."""
-    hist = probabilities.where(F.col(prob_col).isNotNull()).groupBy(prob_col).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = running_before(hist, [], [prob_col], probability_bucket(prob_col), {"n_below": F.col("cnt")},
-                            totals=True)
-    return ranked.withColumn("n_at_or_below", F.col("n_below") + F.col("cnt")) \
-        .withColumnRenamed("n_below_total", "n_total")
-
-
 def reference_cutpoints(probabilities: DataFrame, prob_col: str = "probability") -> list[float | None]:
     """The 100 cut-points of a reference distribution: least probability reaching each score 1..100.
 
-    Scores are computed on the distinct-probability histogram; only the
-    per-score minima (at most 101 values) reach the driver.
+    Bucket totals tell in which buckets the score rises; only those (at most 101) are ranked value by value. The driver gets the
+    totals of a few thousand buckets and one value per score.
     """
-    ranked = score_histogram(probabilities, prob_col)
-    score = F.least(F.greatest(F.bround(F.col("n_at_or_below") * F.lit(100.0) / F.col("n_total"), 0),
-                               F.lit(0.0)), F.lit(100.0)).cast("int")
-    minima = {r["score"]: r["min_prob"] for r in
-              ranked.groupBy(score.alias("score")).agg(F.min(prob_col).alias("min_prob")).collect()}
+    hist = (probabilities.where(F.col(prob_col).isNotNull()).groupBy(prob_col).agg(F.count(F.lit(1)).alias("cnt"))
+            .withColumn("bucket", probability_bucket(prob_col).cast("long")).persist())
+    totals = hist.groupBy("bucket").agg(F.sum("cnt").alias("cnt")).orderBy("bucket").collect()
+    n = sum(r["cnt"] for r in totals)
+    rising, before = [], 0
+    for r in totals:
+        if not before or round((before + r["cnt"]) * 100.0 / n) > round(before * 100.0 / n):
+            rising.append((r["bucket"], before))
+        before += r["cnt"]
+    offsets = probabilities.sparkSession.createDataFrame(rising, "bucket long, before long")
+    at_or_below = F.col("before") + F.sum("cnt").over(Window.partitionBy("bucket").orderBy(prob_col))
+    ranked = hist.join(F.broadcast(offsets), "bucket").select(
+        prob_col, F.bround(at_or_below * F.lit(100.0) / F.lit(n), 0).cast("int").alias("score"))
+    minima = {r["score"]: r["min_prob"] for r in ranked.groupBy("score").agg(F.min(prob_col).alias("min_prob")).collect()}
+    hist.unpersist()
     cuts: list[float | None] = []
     best = None
     for k in range(100, 0, -1):
