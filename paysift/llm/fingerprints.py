@@ -54,7 +54,8 @@ def as_text(s: Column) -> Column:
 
 
 def with_next(docs: DataFrame, id_col: str, value: Column, rows_per_range: int = 1000) -> DataFrame:
-    """Each row's ``id`` and ``here`` value, with ``there``: the value of the next smaller id, and of the largest id after the last.
+    """Each row's ``id`` and ``here`` value, with ``there``: the value of the next smaller id, and of the largest id
+    after the last.
 
     Ids are cut into ranges of equal width that are ordered separately, each with a copy of the row that follows it,
     so no task sees more than a range. Rows that repeat an id follow each other by value hash. Rows without an id come

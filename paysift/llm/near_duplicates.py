@@ -110,9 +110,9 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, root) for every id in a link (a, b): the smallest id that can be reached over links.
 
-    Alternates two steps until nothing changes: larger neighbours of an id move to its smallest neighbour, then smaller
-    neighbours and the id itself do. Chains shorten fast, so the number of rounds grows slowly with their length. Every
-    step's links go to the shared folder.
+    Alternates two steps until nothing changes: larger neighbours of an id move to its smallest neighbour, then
+    smaller neighbours and the id itself do. Chains shorten fast, so the number of rounds grows slowly with their
+    length. Every step's links go to the shared folder.
     """
     def down(df: DataFrame) -> DataFrame:
         return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
@@ -133,9 +133,9 @@ def components(links: DataFrame) -> DataFrame:
 def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between similar texts that share a bucket; ``buckets`` has (key, id), ``texts`` has (id, text).
 
-    Each bucket is compared with one leader at a time, the text that shares the most buckets with others, so a bucket of
-    n texts makes n pairs and not n^2. Texts that the links so far already join are not compared again. Rounds go on
-    with new leaders until one finds nothing new.
+    Each bucket is compared with one leader at a time, the text that shares the most buckets with others, so a bucket
+    of n texts makes n pairs and not n^2. Texts that the links so far already join are not compared again. Rounds go
+    on with new leaders until one finds nothing new.
     """
     sizes = stored(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     shared = stored(buckets.join(sizes, "key"), "shared-buckets")
@@ -161,14 +161,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_co
     """Add ``class_id``, the smallest id among all documents that a chain of near-duplicates leads to, and ``kept``,
     which is true for one row of each class.
 
-    Two texts are near-duplicates if the probability Jaccard similarity of their five-word shingles, weighted by how often they
-    occur, is at least ``threshold``. Candidates come from banded signatures and are verified exactly. Equal texts are one class,
-    empty and null ones too; blank texts that differ have no shingles and stay alone. Rows that repeat an id are one
-    document, similar to whatever any of its texts is similar to. Rows without an id get a null class and are kept. Input columns of the two
-    names are replaced.
+    Two texts are near-duplicates if the probability Jaccard similarity of their five-word shingles, weighted by how
+    often they occur, is at least ``threshold``. Candidates come from banded signatures and are verified exactly.
+    Equal texts are one class, empty and null ones too; blank texts that differ have no shingles and stay alone. Rows
+    that repeat an id are one document, similar to whatever any of its texts is similar to. Rows without an id get a
+    null class and are kept. Input columns of the two names are replaced.
 
-    Only one text of each set of copies takes part in the search. Two texts that are similar to each other, but to none of
-    the leaders of their buckets, can be missed; so is a pair at exactly 0.8 with probability 0.00003.
+    Only one text of each set of copies takes part in the search. Two texts that are similar to each other, but to
+    none of the leaders of their buckets, can be missed; so is a pair at exactly 0.8 with probability 0.00003.
     """
     small_batches(docs.sparkSession)
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(column(docs, text_col), F.lit("")).alias("text")).where("id is not null")

@@ -49,10 +49,11 @@ def permute(rows: np.ndarray, n: int, seed: int = 0, inverse: bool = False) -> n
 def assign_shards(df: DataFrame, order_by: list[str], shards: int, seed: int = 0) -> DataFrame:
     """Shuffle all rows and deal them to ``shards`` shards whose row counts differ by one at most.
 
-    A row's number is its rank by the hash and the values of ``order_by``; its shuffled number modulo ``shards`` is the shard, the
-    quotient its slot, so slots run without gaps from 0. The result depends on the rows alone, not on partitions or
-    retries, as long as ``order_by`` tells rows apart; rows equal in all of it are exchangeable, and nulls are values like
-    others. Adds ``shard`` (int) and ``slot`` (long), which replace input columns of those names.
+    A row's number is its rank by the hash and the values of ``order_by``; its shuffled number modulo ``shards`` is
+    the shard, the quotient its slot, so slots run without gaps from 0. The result depends on the rows alone, not on
+    partitions or retries, as long as ``order_by`` tells rows apart; rows equal in all of it are exchangeable, and
+    nulls are values like others. Adds ``shard`` (int) and ``slot`` (long), which replace input columns of those
+    names.
     """
     keys = F.struct(*[df[c] for c in order_by])
     rows = df.select(whole_row(df).alias("row"), keys.alias("keys")).withColumn(

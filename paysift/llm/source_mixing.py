@@ -23,8 +23,8 @@ def flattened(totals: DataFrame, exponent: float) -> tuple[float, float]:
 
 
 def mixing_exponent(totals: DataFrame, max_epochs: float, target_entropy: float | None = None, steps: int = 20) -> float:
-    """The largest exponent from 1 (shares as they are) down to 0 (equal shares) that reaches ``target_entropy``, or as
-    far down as no source is repeated more than ``max_epochs`` times. Bisected; both grow as the exponent falls.
+    """The largest exponent from 1 (shares as they are) down to 0 (equal shares) that reaches ``target_entropy``, or
+    as far down as no source is repeated more than ``max_epochs`` times. Bisected; both grow as the exponent falls.
     """
     def too_flat(exponent: float) -> bool:
         entropy, epochs = flattened(totals, exponent)
@@ -44,13 +44,14 @@ def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, target_entropy:
     """Repeat documents so that the tokens of each source have its target weight, in an order that mixes all sources.
 
     Temperature mixing: a source's weight is its share of tokens to the power of an exponent, bisected by
-    :func:`mixing_exponent`. Every document appears at least once. A source's budget is filled epoch by epoch: each epoch is a new permutation of its
-    documents, dealt in blocks by hash; the last one stops at the document that reaches the budget. No step needs more than one block of
-    a source in one place.
-
-    Returns the input columns, one row for each appearance, plus ``epoch`` (int, from 0) and ``place`` (double, 0 to 1): reading by ``place`` keeps
-    the sources' weights even throughout. They replace input columns of those names. A null source is a source of its
-    own. Rows with no or unknown tokens count as one token. Rows that are equal in ``key_cols`` follow each other.
+    :func:`mixing_exponent`. Every document appears at least once. A source's budget is filled epoch by epoch: each
+    epoch is a new permutation of its documents, dealt in blocks by hash; the last one stops at the document that
+    reaches the budget. No step needs more than one block of a source in one place.
+
+    Returns the input columns, one row for each appearance, plus ``epoch`` (int, from 0) and ``place`` (double, 0 to
+    1): reading by ``place`` keeps the sources' weights even throughout. They replace input columns of those names. A
+    null source is a source of its own. Rows with no or unknown tokens count as one token. Rows that are equal in
+    ``key_cols`` follow each other.
     """
     rows = docs.select(whole_row(docs).alias("row"), column(docs, source_col).cast("string").alias("source"),
                        F.greatest(F.coalesce(column(docs, tokens_col), F.lit(1)), F.lit(1)).cast("double").alias("tokens"),

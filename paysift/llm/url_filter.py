@@ -55,11 +55,13 @@ def suffix_bin(url: Column) -> Column:
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], url_col: str = "url") -> DataFrame:
-    """Judge every URL: by the longest rule that fits, else by trees trained on ``labelled`` (``url``, ``unwanted`` 0 or 1).
+    """Judge every URL: by the longest rule that fits, else by trees trained on ``labelled`` (``url``, ``unwanted`` 0
+    or 1).
 
-    At most ``TRAINING_ROWS`` labelled URLs, those of smallest hash, train the trees. Besides the lexical features they see the smoothed share of unwanted
-    URLs under the same host suffix. Without labelled URLs of both kinds there is nothing to learn, and URLs that no
-    rule fits are allowed. A null URL has an empty host and path and goes to the trees like any other.
+    At most ``TRAINING_ROWS`` labelled URLs, those of smallest hash, train the trees. Besides the lexical features
+    they see the smoothed share of unwanted URLs under the same host suffix. Without labelled URLs of both kinds there
+    is nothing to learn, and URLs that no rule fits are allowed. A null URL has an empty host and path and goes to the
+    trees like any other.
 
     Returns the input rows and columns plus ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``
     (``allow`` or ``block``), which replace input columns of those names.
