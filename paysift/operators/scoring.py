@@ -45,8 +45,8 @@ def calibrate(ensemble: DataFrame, platt: tuple[float, float] | None = None) ->
 def reference_cutpoints(probabilities: DataFrame, prob_col: str = "probability") -> list[float | None]:
     """The 100 cut-points of a reference distribution: least probability reaching each score 1..100.
 
-    Bucket totals tell in which buckets the score rises; only those (at most 101) are ranked value by value. The driver gets the
-    totals of a few thousand buckets and one value per score.
+    Bucket totals tell in which buckets the score rises; only those (at most 101) are ranked value by value. The
+    driver gets the totals of a few thousand buckets and one value per score.
     """
     hist = (probabilities.where(F.col(prob_col).isNotNull()).groupBy(prob_col).agg(F.count(F.lit(1)).alias("cnt"))
             .withColumn("bucket", probability_bucket(prob_col).cast("long")).persist())
