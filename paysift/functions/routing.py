@@ -60,6 +60,23 @@ def score_from_cutpoints(p: Column, cutpoints: Sequence[float | None]) -> Column
     return F.when(p.isNull(), F.lit(100)).otherwise(_count_at_or_below(p, cuts, 0, len(cuts))).cast("int")
 
 
+def status_from_cutpoints(p: Column, cutpoints: Sequence[float | None], approve: int, block: int) -> Column:
+    """The route of the score that :func:`score_from_cutpoints` gives, from two comparisons.
+
+    A filter on the route then needs no score and stays short wherever the optimizer moves it.
+    """
+    cuts = sorted(float(c) for c in cutpoints if c is not None)
+
+    def reaches(score: int) -> Column:
+        if score <= 0:
+            return F.lit(True)
+        if score <= len(cuts):
+            return p.isNull() | (p >= F.lit(cuts[score - 1]))
+        return p.isNull() & F.lit(score <= 100)
+
+    return F.when(~reaches(approve), F.lit(APPROVE)).when(reaches(block + 1), F.lit(BLOCK)).otherwise(F.lit(FLAG))
+
+
 def _count_at_or_below(p: Column, cuts: list[float], lo: int, hi: int) -> Column:
     """Number of sorted cut-points at or below p, as a balanced comparison tree.
 

@@ -136,18 +136,20 @@ EVALUATE_COLUMNS = ["roc_auc", "pr_auc", "brier", "precision_at_block", "recall_
                     "approve_count", "flag_count", "block_count"]
 
 
-def evaluate_routes(scored: DataFrame, approve: int, block: int) -> DataFrame:
-    """The full validation metrics document for one threshold pair, as one row.
+def ranking_and_routes(scored: DataFrame, approve: int, block: int) -> DataFrame:
+    """One row: ranking metrics and route metrics of one threshold pair.
 
-    Ranking and route metrics share one aggregation over the (probability,
-    risk score) histogram.
+    Both share one aggregation over the (probability, risk score) histogram.
     """
     hist = label_histogram(scored, by_score=True)
     sums = hist.agg(*_ranking_aggs(), *_route_aggs(approve, block, F.col("pos"), F.col("neg")))
-    out = sums.select(*_ranking_columns(), *_route_columns())
-    return out.select(*[F.lit(approve).cast("int").alias(c) if c == "approve_threshold" else
-                        F.lit(block).cast("int").alias(c) if c == "block_threshold" else F.col(c)
-                        for c in EVALUATE_COLUMNS])
+    return sums.select(*_ranking_columns(), *_route_columns(), F.lit(approve).cast("int").alias("approve_threshold"),
+                       F.lit(block).cast("int").alias("block_threshold"))
+
+
+def evaluate_routes(scored: DataFrame, approve: int, block: int) -> DataFrame:
+    """The full validation metrics document for one threshold pair, as one row."""
+    return ranking_and_routes(scored, approve, block).select(*EVALUATE_COLUMNS)
 
 
 def threshold_table(spark: SparkSession, scored: DataFrame) -> DataFrame:

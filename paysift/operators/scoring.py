@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.routing import (DEFAULT_APPROVE_THRESHOLD, DEFAULT_BLOCK_THRESHOLD, identity_calibration,
                                        platt_calibration, route_status, score_from_cutpoints,
-                                       score_without_reference)
+                                       score_without_reference, status_from_cutpoints)
 from paysift.operators.prefix import monotone_bucket
 from paysift.sources.schemas import ID
 
@@ -76,8 +76,9 @@ def reference_cutpoints(probabilities: DataFrame, prob_col: str = "probability")
 def apply_scores(df: DataFrame, cutpoints: Sequence[float | None] | None, approve: int, block: int,
                  prob_col: str = "probability") -> DataFrame:
     p = F.col(prob_col)
-    score = score_without_reference(p) if cutpoints is None else score_from_cutpoints(p, cutpoints)
-    return df.withColumn("risk_score", score).withColumn("status", route_status(F.col("risk_score"), approve, block))
+    if cutpoints is None:
+        return df.withColumn("risk_score", score_without_reference(p)).withColumn("status", route_status(F.col("risk_score"), approve, block))
+    return df.withColumns({"risk_score": score_from_cutpoints(p, cutpoints), "status": status_from_cutpoints(p, cutpoints, approve, block)})
 
 
 def decide(outputs: DataFrame, approve: int = DEFAULT_APPROVE_THRESHOLD, block: int = DEFAULT_BLOCK_THRESHOLD,
