@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.operators import features as feat
 from paysift.operators import profile as prof
+from paysift.operators.encode import column_kinds
 from paysift.operators.prefix import running_before
 from paysift.sources import sinks
 from paysift.sources.schemas import AMOUNT, CARD, DEVICE, EMAIL, ID, LABEL, TIME
@@ -193,9 +196,13 @@ def earlier_row_counts(rows: DataFrame) -> DataFrame:
     return running_before(keys, [CARD], [TIME, ID], bucket, {"earlier_rows": F.col("n_rows")}, ties="row")
 
 
-def leakage_check_frame(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """Row preservation, label exclusion and a recount of the past-only card history."""
-    feature_cols = [c for c in features.columns if c not in (LABEL, ID)]
+def leakage_check_frame(rows: DataFrame, features: DataFrame, model_features: Sequence[str] | None = None) -> DataFrame:
+    """Row preservation, label exclusion and a recount of the past-only card history.
+
+    ``model_features`` are the inputs a model was trained on; without them, those that training would take.
+    """
+    if model_features is None:
+        model_features = [c for kind in column_kinds(features.schema) for c in kind]
     recount = earlier_row_counts(rows).select(CARD, TIME, ID, "earlier_rows")
     checked = features.select(CARD, TIME, ID, "card1_txn_count_past").join(
         recount, [features[CARD].eqNullSafe(recount[CARD]), features[TIME] == recount[TIME],
@@ -209,7 +216,7 @@ def leakage_check_frame(rows: DataFrame, features: DataFrame) -> DataFrame:
                       F.coalesce(F.sum("leak"), F.lit(0)).cast("long").alias("future_leaks"))
     return sums.select(
         "merged_rows", "feature_rows", (F.col("merged_rows") == F.col("feature_rows")).alias("rows_match"),
-        F.lit(LABEL in feature_cols).alias("label_is_feature"), "future_leaks")
+        F.lit(LABEL in model_features).alias("label_is_feature"), "future_leaks")
 
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:

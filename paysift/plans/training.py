@@ -268,7 +268,7 @@ def write_bundle_extras(spark: SparkSession, data_dir: str, out: str, manifest:
     sinks.write_table(prof.defaults_frame(spark, defaults), f"{out}/profile_defaults")
     imputed = spark.read.parquet(f"{out}/imputed")
     sinks.write_table(training_summary(spark, imputed), f"{out}/training_summary")
-    leak = leakage_check_frame(rows, feature_table(spark, data_dir)).first().asDict()
+    leak = leakage_check_frame(rows, feature_table(spark, data_dir), manifest["numeric"] + manifest["categorical"]).first().asDict()
     sinks.write_report(f"{out}/leakage_check", "Leakage check", list(leak.items()), json_doc=leak, spark=spark)
     sinks.write_json_doc(spark, f"{out}/metrics.json", manifest["metrics"])
     long_rows = spark.read.parquet(f"{out}/metrics_long").collect()

@@ -1,4 +1,4 @@
-"""Feature drift, out-of-time evaluation, manual review cases and the CSV import, on small rows."""
+"""Feature drift, out-of-time evaluation, leakage, manual review cases and the CSV import, on small rows."""
 
 import datetime
 import random
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators.drift import feature_drift
 from paysift.plans.answers import review_cases
+from paysift.plans.features import leakage_check_frame
 from paysift.plans.monitoring import evaluate_out_of_time
 from paysift.sources import schemas
 from paysift.sources.csv_feeds import import_csv_feeds, read_csv_feed
@@ -103,3 +104,11 @@ def test_csv_feeds_with_missing_columns_or_mistyped_values_fail(spark, tmp_path)
     write_feed(good.withColumn("id_01", F.lit("many")), f"{tmp_path}/typed", good.columns)
     with pytest.raises(Exception, match="MALFORMED|many"):
         read_csv_feed(spark, f"{tmp_path}/typed", schemas.IDENTITY).collect()
+
+
+def test_leakage_check_notices_a_label_among_the_model_inputs(spark):
+    rows = spark.createDataFrame([(1, 5, 7, 0, 0.0), (2, 6, 7, 1, 1.0)],
+                                 "TransactionID long, TransactionDT long, card1 long, isFraud int, card1_txn_count_past double")
+    assert not leakage_check_frame(rows, rows).first()["label_is_feature"]
+    found = leakage_check_frame(rows, rows.withColumn("card1_txn_count_past", F.lit(1.0)), ["card1", "isFraud"]).first()
+    assert found["label_is_feature"] and found["future_leaks"] == 1 and found["rows_match"]
