@@ -13,6 +13,7 @@ from .textarrays import scramble, shingles, slices, word_hashes
 
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4           # a pair at 0.8 shares no band with probability (1 - 0.8^4)^20 = 0.00003
+BLOCK, BLOCK_BYTES = 256, 1 << 23     # about as many texts, and bytes of them, of a bucket meet as many others in one task
 
 
 def weighted(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +101,67 @@ def close_pairs(threshold: float):
     return keep
 
 
+def most_similar(texts: pa.Array, left: np.ndarray, right: np.ndarray, columns: int = 1 << 13) -> np.ndarray:
+    """An upper bound of the similarity of each text of ``left`` (row) and each other one of ``right`` (column), given
+    by their row numbers.
+
+    If a share p of one text's shingles occurs in the other and a share q the other way round, the similarity is at
+    most 1 / (1 / p + 1 / q - 1), and just that if no shingle repeats within its text.
+    """
+    runs = [(at, weighted(*shingles(*word_hashes(part)))) for at, part in slices(texts)]
+    hashes, text, weight = (np.concatenate(x) for x in zip(*[(h, t + at, w) for at, (h, t, w) in runs]))
+    share = weight / np.bincount(text, weight, minlength=len(texts))[text]
+    _, code, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(code)
+    order = order[holders[code[order]] > 1]
+    text, share, code = text[order], share[order], (np.cumsum(holders > 1) - 1)[code[order]]
+    p, q = np.zeros((2, len(left), len(right)), dtype=np.float32)
+    for at in range(0, int(code[-1]) + 1 if len(code) else 0, columns):
+        run = slice(*np.searchsorted(code, [at, at + columns]))
+        shares = np.zeros((len(texts), columns), dtype=np.float32)
+        shares[text[run], code[run] - at] = share[run]
+        there = (shares > 0).astype(np.float32)
+        p += shares[left] @ there[right].T
+        q += there[left] @ shares[right].T
+    return p * q / np.maximum(p + q - p * q, 1e-9)
+
+
+def block_links(threshold: float):
+    def find(rows: pa.Table) -> pa.Table:
+        texts = rows.column("text").combine_chunks()
+        ids, roots, block, one, other = (rows.column(c).to_numpy() for c in ("id", "root", "block", "one", "other"))
+        left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
+        a, b = np.nonzero((most_similar(texts, left, right) >= threshold - 1e-4) & (roots[left][:, None] != roots[right]))
+        a, b = left[a], right[b]
+        if one[0] == other[0]:
+            a, b = a[a < b], b[a < b]
+        close = [np.zeros(0, dtype=bool)]
+        for at in range(0, len(a), 100):
+            part = slice(at, at + 100)
+            close.append(similarities(texts.take(pa.array(a[part])), texts.take(pa.array(b[part]))) >= threshold - 1e-9)
+        close = np.concatenate(close)
+        return pa.table({"a": pa.array(ids[a[close]], pa.int64()), "b": pa.array(ids[b[close]], pa.int64())})
+
+    return find
+
+
+def remaining_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All links (a, b) between similar texts that share a bucket but no root; ``members`` has (key, id, root).
+
+    Each bucket is cut into blocks, and every two blocks meet in a task that returns links only, so that neither a
+    task nor the number of rows grows with all pairs of a large bucket.
+    """
+    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    rest = stored(members.join(mixed, "key").select("key", "id", "root"), "uncompared")
+    lengths = texts.join(rest.select("id"), "id", "left_semi").groupBy("id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES, F.lit(1))).cast("int")
+    cut = rest.join(lengths, "id").groupBy("key").agg(blocks.alias("blocks"))
+    dealt = (rest.join(cut, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "id", "root"))
+    return dealt.join(texts, "id").groupBy("key", "one", "other").applyInArrow(block_links(threshold), "a long, b long").distinct()
+
+
 def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
@@ -135,7 +197,7 @@ def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> Dat
 
     Each bucket is compared with one leader at a time, the text that shares the most buckets with others, so a bucket
     of n texts makes n pairs and not n^2. Texts that the links so far already join are not compared again. Rounds go
-    on with new leaders until one finds nothing new.
+    on with new leaders until one finds nothing new; then all texts of a bucket that are still apart are compared.
     """
     sizes = stored(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     shared = stored(buckets.join(sizes, "key"), "shared-buckets")
@@ -151,7 +213,7 @@ def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> Dat
         found = stored(linked(pairs, texts, threshold), "links")
         links = found if links is None else links.union(found)
         if found.isEmpty():
-            return links
+            return links.union(stored(remaining_links(compared.where("id != leader.id"), texts, threshold), "remaining-links"))
         roots = stored(components(links), "roots").withColumnRenamed("root", "joined")
         members = (compared.where("id != leader.id").select("key", "id", "weight").join(roots, "id", "left")
                    .select("key", "id", "weight", F.coalesce("joined", "id").alias("root")))
@@ -167,8 +229,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_co
     that repeat an id are one document, similar to whatever any of its texts is similar to. Rows without an id get a
     null class and are kept. Input columns of the two names are replaced.
 
-    Only one text of each set of copies takes part in the search. Two texts that are similar to each other, but to
-    none of the leaders of their buckets, can be missed; so is a pair at exactly 0.8 with probability 0.00003.
+    Only one text of each set of copies takes part in the search. A pair at exactly 0.8 is missed with probability
+    0.00003, more similar ones more rarely.
     """
     small_batches(docs.sparkSession)
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(column(docs, text_col), F.lit("")).alias("text")).where("id is not null")

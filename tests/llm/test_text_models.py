@@ -72,6 +72,31 @@ def test_classes_join_chains_and_copies(spark):
     assert Counter(r["class_id"] for r in found if r["kept"]) == Counter(set(classes.values()))
 
 
+def test_similar_texts_are_linked_whatever_leads_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    rng = random.Random(6)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    # Bucket 1 holds ten unrelated texts that each share a bucket with many others, and two similar pairs that do not.
+    texts = {i: text() for i in range(10)} | {20: text(), 30: text() + " a b c d" * 4}
+    texts |= {21: edited(rng, texts[20], 1), 31: texts[30] + " a"}
+    texts |= {100 + i: text() for i in range(50)}
+    buckets = [(1, i) for i in texts if i < 100] + [(2 + i, k) for i in range(10) for k in [i, *range(100 + 5 * i, 105 + 5 * i)]]
+    frame = spark.createDataFrame(list(texts.items()), "id long, text string")
+    found = near_duplicates.similar_links(spark.createDataFrame(buckets, "key long, id long"), frame, 0.8).collect()
+    assert {tuple(sorted(r)) for r in found} == {(20, 21), (30, 31)}
+
+
+def test_bound_is_never_below_the_similarity():
+    rng = random.Random(7)
+    base = " ".join(f"w{rng.randrange(12)}" for _ in range(50)) + " x y z" * 6
+    texts = pa.array([edited(rng, base, k) + " x y z" * (k % 3) for k in range(12)] + ["", "a b"])
+    all_rows = np.arange(len(texts))
+    bound = near_duplicates.most_similar(texts, all_rows, all_rows, columns=16)
+    for i in all_rows:
+        exact = near_duplicates.similarities(texts.take(pa.array([i] * len(texts))), texts)
+        assert (bound[i] >= exact - 1e-5)[all_rows != i].all()
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 300) if i % 50] + [(5, 5), (900, 301)]
     found = dict(map(tuple, near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()))
