@@ -112,6 +112,11 @@ def test_kneser_ney_and_katz_add_up_to_one():
         assert (10.0 ** language_model.katz(pairs).astype(float)).reshape(40, 40).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_pair_counts_hold_billions():
+    pairs = language_model.pair_table(np.array([0, language_model.CLASSES + 2]), np.array([3 * 10**9, 5]))
+    assert (pairs[0, 0], pairs[1, 2], pairs.sum()) == (3 * 10**9, 5, 3 * 10**9 + 5)
+
+
 def test_trusted_text_is_kept_and_noise_is_not(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice(("ka", "lo", "mi", "ter", "un")) for _ in range(rng.randrange(1, 4)))
