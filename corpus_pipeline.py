@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift.llm.byte_bpe import encode_texts, read_ranks
-from paysift.llm.common import stored, table, words_of
+from paysift.llm.common import stored, table, whole_row, words_of
 from paysift.llm.line_dedup import drop_shared_lines
 from paysift.llm.near_duplicates import near_duplicate_classes
 from paysift.llm.quality_model import keep_quality
@@ -29,9 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents to flatten the sources' shares, in an order that mixes the sources evenly."""
-    sized = docs.select("doc_id", "source", F.size(words_of(F.col("text"))).alias("tokens"))
-    places = mix_sources(sized).select(F.col("doc_id").alias("id"), "place")
-    return docs.join(places, docs["doc_id"].eqNullSafe(places["id"])).orderBy("place").select(*docs.columns)
+    # Whole rows are mixed, since ids can be missing or repeat; the text in the key spreads rows without an id.
+    sized = docs.select(whole_row(docs).alias("document"), "source", F.size(words_of(F.col("text"))).alias("tokens"),
+                        F.xxhash64("doc_id", "text").alias("key"))
+    return mix_sources(sized, key_cols=("key",)).orderBy("place").select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysift.llm import byte_bpe, language_model, near_duplicates, quality_model, sharding, source_mixing, url_filter
 
 # Byte-level split pattern that belongs to the rank files.
@@ -158,6 +159,13 @@ def test_mixing_keeps_every_document_and_the_repetition_limit(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_stage_keeps_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None, f"no id {i}", "big") for i in range(20)] + [(7, f"same id {i}", "big") for i in range(20)] + [(8, "alone", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = Counter(map(tuple, corpus_pipeline.mix_by_source(spark, docs, "").collect()))
+    assert set(found) == set(rows) and {found[r] for r in rows[:40]} == {1} and found[rows[40]] <= 2
+
+
 def test_shuffle_is_one_to_one_and_reproducible(spark):
     for n in (1, 2, 3, 50, 4097):
         moved = sharding.permute(np.arange(n), n, 3)
