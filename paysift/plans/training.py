@@ -4,25 +4,26 @@ A bundle is a folder:
 
 ``manifest.json``      feature kinds, Platt coefficients, score cut-points, thresholds, defaults, metrics
 ``encoder/``           ordinal codes per categorical feature (Parquet)
-``model_a/``, ``model_b/``  Spark ML models
+``model_a/``, ``model_b/``  tables of trees
 ``feature_importance/``, ``card_profile/``, ``profile_defaults/``, ``training_summary/``, ``metrics_long/``
 ``metrics.json``, ``metrics_report.md``, ``leakage_check.*``
 
-Bundles are kept under the session's shared checkpoint folder, one per input
-folder and variant, so scoring jobs and reports load the trained models
-instead of retraining.
+Bundles, encoded rows and single models are kept under the session's shared checkpoint folder, one per state of the
+input tables and settings, so that jobs load what was trained before.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.operators import boosting as bst
 from paysift.operators import encode as enc
 from paysift.operators import metrics as met
 from paysift.operators import models as mdl
@@ -30,12 +31,12 @@ from paysift.operators import profile as prof
 from paysift.operators import scoring as sc
 from paysift.operators.split import class_weight, row_weights, time_split, training_summary
 from paysift.plans.features import feature_table, joined_rows, leakage_check_frame
-from paysift.session import ensure_checkpoint_dir
+from paysift.session import ensure_checkpoint_dir, work_dir
 from paysift.sources import schemas, sinks
 from paysift.sources.schemas import DEVICE, ID, LABEL
-from paysift.sources.tables import content_key, path_exists, table_path
+from paysift.sources.tables import content_key, table_path
 
-BUNDLE_FORMAT = 2
+BUNDLE_FORMAT = 3
 DEGREE_FEATURES = ("card1_device_degree", "card1_email_degree")
 # The split orders rows by (time, id) and numbers exact ties by a hash of the raw joined columns.
 # Rows of one payment can differ in label and device; these order them repeatably.
@@ -50,8 +51,8 @@ class Variant:
     weighted: bool = True
     weighting: str = "scale_pos_weight"
     boosters: tuple[str, ...] = ("a", "b")
-    trees_a: int = mdl.BOOSTER_A["maxIter"]
-    trees_b: int = mdl.BOOSTER_B["maxIter"]
+    trees_a: int = mdl.BOOSTER_A.trees
+    trees_b: int = mdl.BOOSTER_B.trees
 
 
 FULL = Variant("full_graph_plus_ensemble")
@@ -89,10 +90,19 @@ def _inputs_key(spark: SparkSession, data_dir: str, settings: str = "") -> str:
     return hashlib.sha1(f"{BUNDLE_FORMAT}|{data_dir.rstrip('/')}|{content}|{settings}".encode()).hexdigest()[:16]
 
 
-def _registry_path(spark: SparkSession, data_dir: str, variant: Variant) -> str:
-    """Bundle folder for (inputs, variant) under the configured shared folder, stable across applications."""
-    key = _inputs_key(spark, data_dir, f"{variant}|{mdl.BOOSTER_A}|{mdl.BOOSTER_B}")
-    return f"{_registry_root(spark)}/{variant.name}-{key}"
+def _made_once(spark: SparkSession, name: str, marker: str, make: Callable[[str], None]) -> str:
+    """The folder ``name-*`` of the shared folder that holds ``marker``; ``make`` fills a new one if there is none.
+
+    Unfinished folders of interrupted runs are left alone.
+    """
+    prefix = f"{_registry_root(spark)}/{name}"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/{marker}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found:
+        return min(str(f.getPath().getParent().toString()) for f in found)
+    path = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    make(path)
+    return path
 
 
 def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,28 +111,8 @@ def shared_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Writing the table cuts the lineage of the feature plan and guarantees all
     variants train and validate on exactly the same rows.
     """
-    key = _inputs_key(spark, data_dir)
-    prefix = f"{_registry_root(spark)}/split-rows-{key}"
-    path = _find_complete(spark, prefix, "_SUCCESS")
-    if path is None:
-        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=TIE_COLUMNS), path)
-    return spark.read.parquet(path)
-
-
-def _find_complete(spark: SparkSession, prefix: str, marker: str) -> str | None:
-    """The first folder named ``prefix-*`` that holds ``marker`` (a finished write), if any.
-
-    Unfinished folders from interrupted runs are left alone; a new run writes a fresh folder.
-    """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/{marker}")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    paths = sorted(str(st.getPath().getParent().toString()) for st in found)
-    return paths[0]
+    rows = lambda path: sinks.write_table(time_split(labelled_feature_rows(spark, data_dir), tiebreak_cols=TIE_COLUMNS), path)
+    return spark.read.parquet(_made_once(spark, f"split-rows-{_inputs_key(spark, data_dir)}", "_SUCCESS", rows))
 
 
 def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,47 +120,66 @@ def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir).where(F.col(LABEL).isNotNull())
 
 
-def prepare_model_input(spark: SparkSession, data_dir: str, out: str, variant: Variant = FULL) -> dict:
-    """Split, impute, fit the encoder on train rows and write the encoded model input.
+def prepare_model_input(split: DataFrame, out: str) -> dict:
+    """Impute and encode rows that carry their ``split``; the encoder learns from the train rows.
 
-    The encoded rows are written once (cutting the lineage) and read back by
-    every fit and evaluation.
+    Writes ``encoder``, the encoded ``rows`` and ``info.json``, which lists the features, their kinds and the row counts.
     """
-    split = shared_split_rows(spark, data_dir)
-    if not variant.use_graph:
-        split = split.withColumns({c: F.lit(None).cast("long") for c in DEGREE_FEATURES})
+    spark = split.sparkSession
     numeric, categorical = enc.column_kinds(split.drop("split").schema)
     imputed = enc.impute(split, numeric, categorical)
-    sinks.write_table(imputed.select(ID, LABEL, "split", *numeric, *categorical), f"{out}/imputed")
-    imputed = spark.read.parquet(f"{out}/imputed")
-    encoder = enc.fit_ordinal_encoder(imputed.where(F.col("split") == "train"), categorical)
-    sinks.write_table(encoder, f"{out}/encoder")
-    encoder = spark.read.parquet(f"{out}/encoder")
-    weights = class_weight(imputed.where(F.col("split") == "train")).first()
-    pos_weight, neg_weight = row_weights(weights, variant.weighting if variant.weighted else "none")
-    encoded = enc.assemble(enc.apply_ordinal_encoder(imputed, encoder, categorical), numeric, categorical)
-    model_input = encoded.select(ID, "split", F.col(LABEL).cast("double").alias("label"),
-                                 F.when(F.col(LABEL) == 1, F.lit(pos_weight)).otherwise(F.lit(neg_weight))
-                                 .alias("weight"),
-                                 "features")
-    sinks.write_table(model_input, f"{out}/model_input")
-    counts = {r["split"]: r["n"] for r in spark.read.parquet(f"{out}/model_input").groupBy("split")
-              .agg(F.count("*").alias("n")).collect()}
-    return {"numeric": numeric, "categorical": categorical, "pos_weight": pos_weight,
-            "positives": weights["positives"], "negatives": weights["negatives"],
-            "split_counts": {s: counts.get(s, 0) for s in ("train", "calib", "valid")}}
+    sinks.write_table(enc.fit_ordinal_encoder(imputed.where(F.col("split") == "train"), categorical), f"{out}/encoder")
+    encoded = enc.apply_ordinal_encoder(imputed, spark.read.parquet(f"{out}/encoder"), categorical)
+    sinks.write_table(encoded.select(ID, "split", F.col(LABEL).cast("double").alias("label"),
+                                     enc.feature_array(numeric, categorical).alias("features")), f"{out}/rows")
+    counts = {(r["split"], r["label"]): r["n"] for r in spark.read.parquet(f"{out}/rows").groupBy("split", "label")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    weight = class_weight(spark.createDataFrame([(int(label), n) for (s, label), n in counts.items() if s == "train"],
+                                                "label int, n bigint"), "label", "n").first()
+    info = {"numeric": numeric, "categorical": categorical, **weight.asDict(),
+            "split_counts": {s: sum(n for (of, _), n in counts.items() if of == s) for s in ("train", "calib", "valid")}}
+    sinks.write_json_doc(spark, f"{out}/info.json", info)
+    return info
+
+
+def model_input(spark: SparkSession, data_dir: str, use_graph: bool = True) -> str:
+    """The folder with the encoded labelled rows of ``data_dir``, made once; card degrees are null without the graph."""
+    def make(path: str) -> None:
+        rows = shared_split_rows(spark, data_dir)
+        if not use_graph:
+            rows = rows.withColumns({c: F.lit(None).cast("long") for c in DEGREE_FEATURES})
+        prepare_model_input(rows, path)
+
+    key = _inputs_key(spark, data_dir, f"{use_graph}")
+    return _made_once(spark, f"model-input-{key}", "info.json", make)
+
+
+def fit_booster(spark: SparkSession, source: str, out: str, name: str, params: bst.BoostingParams, weighted: bool = True,
+                weighting: str = "scale_pos_weight") -> tuple[bst.TreeModel, list[float]]:
+    """Fit one booster on the encoded rows in ``source`` and save it as ``out/model_<name>``.
+
+    Returns the model and the calibration rows' log-loss after each tree. Booster ``b`` keeps the trees up to the lowest
+    one; for booster ``a`` the losses are only recorded.
+    """
+    info = sinks.read_json_doc(spark, f"{source}/info.json")
+    rows = spark.read.parquet(f"{source}/rows")
+    positive, negative = row_weights(info, weighting if weighted else "none")
+    train = rows.where(F.col("split") == "train").withColumn(
+        "weight", F.when(F.col("label") == 1, F.lit(positive)).otherwise(F.lit(negative)))
+    grown = f"{out}/trees_{name}"
+    sinks.write_table(bst.fit_trees(train, params, info["split_counts"]["train"], order=ID), grown)
+    model = bst.read_trees(spark.read.parquet(grown))
+    losses = bst.losses_by_trees(model, rows.where(F.col("split") == "calib"))
+    if name == "b" and losses:
+        model = model.first(losses.index(min(losses)) + 1)
+    sinks.write_table(spark.read.parquet(grown).where(F.col("tree") < model.trees), f"{out}/model_{name}")
+    return model, losses
 
 
 def _ensemble(models: dict[str, object], df: DataFrame) -> DataFrame:
-    out = df
-    names = []
-    for key, model in models.items():
-        out = mdl.model_probability(model, out, f"p_{key}")
-        names.append(F.col(f"p_{key}"))
-    mean = names[0]
-    for c in names[1:]:
-        mean = mean + c
-    return out.withColumn("p_raw", mean / F.lit(float(len(names))))
+    """Add each model's probability and their mean, ``p_raw``."""
+    out = df.withColumns({f"p_{key}": mdl.probability(model) for key, model in models.items()})
+    return out.withColumn("p_raw", sum(F.col(f"p_{key}") for key in models) / F.lit(float(len(models))))
 
 
 def _fit_platt(spark: SparkSession, calib: DataFrame) -> tuple[float, float] | None:
@@ -180,42 +189,21 @@ def _fit_platt(spark: SparkSession, calib: DataFrame) -> tuple[float, float] | N
     return None if row["identity"] else (row["a"], row["b"])
 
 
-def train_variant(spark: SparkSession, data_dir: str, out: str, variant: Variant = FULL) -> dict:
-    """Fit the variant's models and write its bundle to ``out``; returns the manifest."""
-    info = prepare_model_input(spark, data_dir, out, variant)
-    data = spark.read.parquet(f"{out}/model_input")
-    train = data.where(F.col("split") == "train")
-    n_train = info["split_counts"]["train"]
-    train = train.repartition(mdl.training_partitions(n_train)).persist()
-    calib = data.where(F.col("split") == "calib")
-    weight_col = "weight" if variant.weighted else None
-    extra = {}
-
-    def fit_a():
-        model = mdl.fit_booster(train, {**mdl.BOOSTER_A, "maxIter": variant.trees_a}, weight_col)
-        # Calibration rows are only monitored for this booster: record their log-loss per tree count.
-        extra["calib_loss_a"] = [float(x) for x in model.evaluateEachIteration(calib.withColumn("weight",
-                                                                                               F.lit(1.0)))]
-        return model
-
-    def fit_b():
-        params_b = {**mdl.BOOSTER_B, "maxIter": variant.trees_b}
-        full_b = mdl.fit_booster(train, params_b, "weight")
-        best = mdl.best_iteration(full_b, calib)
-        extra["best_iteration_b"] = best
-        # Boosting is seeded per iteration, so refitting with fewer trees reproduces the same first trees.
-        return full_b if best == variant.trees_b else mdl.fit_booster(train, {**params_b, "maxIter": best}, "weight")
-
-    fits = {"a": fit_a, "b": fit_b}
-    try:
-        # Each boosting iteration is a chain of small jobs; independent fits share the cluster concurrently.
-        with ThreadPoolExecutor(max_workers=len(variant.boosters)) as pool:
-            futures = {k: pool.submit(fits[k]) for k in variant.boosters}
-            models = {k: futures[k].result() for k in variant.boosters}
-    finally:
-        train.unpersist()
-    for key, model in models.items():
-        model.write().save(f"{out}/model_{key}")
+def train_variant(spark: SparkSession, source: str, out: str, variant: Variant = FULL) -> dict:
+    """Fit the variant's models on the encoded rows in ``source`` and write them to ``out``; returns the manifest."""
+    info = sinks.read_json_doc(spark, f"{source}/info.json")
+    data = spark.read.parquet(f"{source}/rows")
+    params = {"a": replace(mdl.BOOSTER_A, trees=variant.trees_a), "b": replace(mdl.BOOSTER_B, trees=variant.trees_b)}
+    # Each fit keeps few cores busy: independent ones run side by side.
+    with ThreadPoolExecutor(max_workers=len(variant.boosters)) as pool:
+        fits = {k: pool.submit(fit_booster, spark, source, out, k, params[k], variant.weighted or k == "b", variant.weighting)
+                for k in variant.boosters}
+        fits = {k: f.result() for k, f in fits.items()}
+    models = {k: model for k, (model, _) in fits.items()}
+    extra = {f"calib_loss_{k}": losses for k, (_, losses) in fits.items()}
+    if "b" in models:
+        extra["best_iteration_b"] = models["b"].trees
+    sinks.write_table(spark.read.parquet(f"{source}/encoder"), f"{out}/encoder")
     scored = _ensemble(models, data.where(F.col("split") != "train"))
     sinks.write_table(scored.select(ID, "split", "label", "p_raw", *[f"p_{k}" for k in models]), f"{out}/holdout")
     holdout = spark.read.parquet(f"{out}/holdout")
@@ -266,8 +254,7 @@ def write_bundle_extras(spark: SparkSession, data_dir: str, out: str, manifest:
     sinks.write_table(profile, f"{out}/card_profile")
     defaults = prof.profile_defaults_values(rows, spark.read.parquet(f"{out}/card_profile"))
     sinks.write_table(prof.defaults_frame(spark, defaults), f"{out}/profile_defaults")
-    imputed = spark.read.parquet(f"{out}/imputed")
-    sinks.write_table(training_summary(spark, imputed), f"{out}/training_summary")
+    sinks.write_table(training_summary(spark, shared_split_rows(spark, data_dir)), f"{out}/training_summary")
     leak = leakage_check_frame(rows, feature_table(spark, data_dir), manifest["numeric"] + manifest["categorical"]).first().asDict()
     sinks.write_report(f"{out}/leakage_check", "Leakage check", list(leak.items()), json_doc=leak, spark=spark)
     sinks.write_json_doc(spark, f"{out}/metrics.json", manifest["metrics"])
@@ -278,17 +265,15 @@ def write_bundle_extras(spark: SparkSession, data_dir: str, out: str, manifest:
 
 
 def train_bundle(spark: SparkSession, data_dir: str, out: str, variant: Variant = FULL) -> dict:
-    manifest = train_variant(spark, data_dir, out, variant)
+    manifest = train_variant(spark, model_input(spark, data_dir, variant.use_graph), out, variant)
     manifest["defaults"] = write_bundle_extras(spark, data_dir, out, manifest)
     sinks.write_json_doc(spark, f"{out}/manifest.json", manifest)
     return manifest
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    from pyspark.ml.classification import GBTClassificationModel
-
     manifest = sinks.read_json_doc(spark, f"{path}/manifest.json")
-    models = {k: GBTClassificationModel.load(f"{path}/model_{k}") for k in manifest["models"]}
+    models = {k: bst.read_trees(spark.read.parquet(f"{path}/model_{k}")) for k in manifest["models"]}
     return Bundle(
         path=path, numeric=manifest["numeric"], categorical=manifest["categorical"],
         encoder=spark.read.parquet(f"{path}/encoder"), models=models,
@@ -300,11 +285,8 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def bundle_for(spark: SparkSession, data_dir: str, variant: Variant = FULL) -> Bundle:
     """The bundle trained on the tables in ``data_dir`` as they are now: loaded when saved before, else trained."""
-    prefix = _registry_path(spark, data_dir, variant)
-    path = _find_complete(spark, prefix, "manifest.json")
-    if path is None:
-        path = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        train_bundle(spark, data_dir, path, variant)
+    key = _inputs_key(spark, data_dir, f"{variant}|{mdl.BOOSTER_A}|{mdl.BOOSTER_B}")
+    path = _made_once(spark, f"{variant.name}-{key}", "manifest.json", lambda out: train_bundle(spark, data_dir, out, variant))
     return load_bundle(spark, path)
 
 
@@ -322,49 +304,49 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "approve_threshold int, block_threshold int")
 
 
-def _valid_quality(spark: SparkSession, bundle: Bundle, prob_col: str) -> dict:
-    holdout = spark.read.parquet(f"{bundle.path}/holdout").where(F.col("split") == "valid")
-    r = met.ranking_metrics(holdout.select(F.col(prob_col).alias("probability"), "label")).first()
+def _valid_quality(spark: SparkSession, source: str, model) -> dict:
+    valid = spark.read.parquet(f"{source}/rows").where(F.col("split") == "valid")
+    r = met.ranking_metrics(valid.select(mdl.probability(model).alias("probability"), "label")).first()
     return {"valid_rows": r["positives"] + r["negatives"], "roc_auc": r["roc_auc"], "pr_auc": r["pr_auc"]}
 
 
 def train_boosted_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation quality of the first boosted model of the bundle."""
-    b = bundle_for(spark, data_dir)
-    q = _valid_quality(spark, b, "p_a")
+    """Fit and save the first boosted model; its validation quality."""
+    source = model_input(spark, data_dir)
+    model, _ = fit_booster(spark, source, work_dir(spark, "model"), "a", mdl.BOOSTER_A)
+    q = _valid_quality(spark, source, model)
     return spark.createDataFrame([("gbm_a", q["valid_rows"], q["roc_auc"], q["pr_auc"])],
                                  "model_name string, valid_rows bigint, roc_auc double, pr_auc double")
 
 
 def train_boosted_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept tree count and validation ROC area of the second boosted model."""
-    b = bundle_for(spark, data_dir)
-    q = _valid_quality(spark, b, "p_b")
-    return spark.createDataFrame([("gbm_b", int(b.manifest["best_iteration_b"]), q["valid_rows"], q["roc_auc"])],
+    """Fit and save the second boosted model; its kept tree count and validation ROC area."""
+    source = model_input(spark, data_dir)
+    model, _ = fit_booster(spark, source, work_dir(spark, "model"), "b", mdl.BOOSTER_B)
+    q = _valid_quality(spark, source, model)
+    return spark.createDataFrame([("gbm_b", model.trees, q["valid_rows"], q["roc_auc"])],
                                  "model_name string, best_iteration int, valid_rows bigint, roc_auc double")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted L2 logistic regression on the bundle's encoded model input."""
-    b = bundle_for(spark, data_dir)
-    data = spark.read.parquet(f"{b.path}/model_input")
-    train = data.where(F.col("split") == "train")
+    """Weighted L2 logistic regression on the encoded rows, saved; its validation quality."""
+    source = model_input(spark, data_dir)
+    info = sinks.read_json_doc(spark, f"{source}/info.json")
+    train = spark.read.parquet(f"{source}/rows").where(F.col("split") == "train").withColumn(
+        "weight", F.when(F.col("label") == 1, F.lit(info["pos_weight"])).otherwise(F.lit(1.0)))
     model = mdl.fit_logistic(train, "weight")
-    path = f"{b.path}/model_logistic"
-    if not path_exists(spark, path):
-        model.write().save(path)
-    valid = mdl.model_probability(model, data.where(F.col("split") == "valid"), "probability")
-    r = met.ranking_metrics(valid.select("probability", "label")).first()
-    return spark.createDataFrame([("logistic", r["positives"] + r["negatives"], len(b.numeric) + len(b.categorical),
-                                   r["roc_auc"])],
+    model.write().save(f"{work_dir(spark, 'model')}/model_logistic")
+    q = _valid_quality(spark, source, model)
+    return spark.createDataFrame([("logistic", q["valid_rows"], len(info["numeric"]) + len(info["categorical"]), q["roc_auc"])],
                                  "model_name string, valid_rows bigint, n_features int, roc_auc double")
 
 
 def run_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three variants on the same split, each choosing its own thresholds on its validation rows."""
     rows = []
-    shared_split_rows(spark, data_dir)
-    # Variants are independent Spark jobs over the same shared split table: train them concurrently.
+    for use_graph in (True, False):
+        model_input(spark, data_dir, use_graph)
+    # Variants are independent Spark jobs over the same rows: train them side by side.
     with ThreadPoolExecutor(max_workers=len(ABLATIONS)) as pool:
         bundles = list(pool.map(lambda v: bundle_for(spark, data_dir, v), ABLATIONS))
     for v, b in zip(ABLATIONS, bundles):
