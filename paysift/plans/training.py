@@ -343,17 +343,20 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three variants on the same split, each choosing its own thresholds on its validation rows."""
-    rows = []
+    def fitted(variant: Variant) -> dict:
+        key = _inputs_key(spark, data_dir, f"{variant}|{mdl.BOOSTER_A}|{mdl.BOOSTER_B}")
+        source = model_input(spark, data_dir, variant.use_graph)
+        path = _made_once(spark, f"fit-{variant.name}-{key}", "fit.json", lambda out: sinks.write_json_doc(
+            spark, f"{out}/fit.json", train_variant(spark, source, out, variant)))
+        return sinks.read_json_doc(spark, f"{path}/fit.json")
+
     for use_graph in (True, False):
         model_input(spark, data_dir, use_graph)
     # Variants are independent Spark jobs over the same rows: train them side by side.
     with ThreadPoolExecutor(max_workers=len(ABLATIONS)) as pool:
-        bundles = list(pool.map(lambda v: bundle_for(spark, data_dir, v), ABLATIONS))
-    for v, b in zip(ABLATIONS, bundles):
-        m = b.manifest
-        met_ = m["metrics"]
-        rows.append((v.name, m["split_counts"]["valid"], met_["roc_auc"], met_["pr_auc"], met_["recall_at_block"],
-                     met_["fpr_at_block"], m["thresholds"][0], m["thresholds"][1]))
+        fits = list(pool.map(fitted, ABLATIONS))
+    rows = [(v.name, m["split_counts"]["valid"], *[m["metrics"][c] for c in ("roc_auc", "pr_auc", "recall_at_block", "fpr_at_block")],
+             *m["thresholds"]) for v, m in zip(ABLATIONS, fits)]
     df = spark.createDataFrame(rows, "variant string, valid_rows bigint, roc_auc double, pr_auc double, "
                                      "recall_at_block double, fpr_at_block double, approve_threshold int, "
                                      "block_threshold int")
