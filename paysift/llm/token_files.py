@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,37 +33,73 @@ DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCUMENTS = 2000      # documents that the dictionary learns from, 8 KB of ids each at most
 SAMPLE_BYTES = 8 * 1024
 BLOCK_BYTES = 1024 * 1024
-CACHED_CHUNKS = 500_000          # distinct words that a worker remembers; about 100 MB
+REMEMBERED_WORDS = 400_000       # twice as many distinct words at most are held by a worker; about 150 MB
 
-# White space as Unicode defines it. Byte-level BPE never joins characters across the start of a run of white space, so
-# a word with the white space before it always has the same ids.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORDS_AT_ONCE = 1_000_000
+# White space beyond ASCII, as its UTF-8 bytes in one number.
+WIDE_SPACES = [int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 
 INDEX = "array<struct<id: {id}, offset: bigint, length: bigint, start: bigint, n_tokens: bigint>>"
 
 
-class ChunkEncoder(dict):
-    """A mapping from words, with the white space before them, to packed ids; the tokenizer runs once for each."""
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """Where words begin in UTF-8 bytes, each with the white space before it.
 
-    def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True             # their names in a text are ordinary text
+    Byte-level BPE never joins characters across the start of a run of white space, so such a word always has the same
+    ids. Runs are found by their ASCII characters; where other white space might come before one, the words stay together.
+    """
+    space = (text == 32) | ((text >= 9) & (text <= 13))
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    before = text[at - 1].astype(np.int32) | text[at - 2].astype(np.int32) << 8 | text[at - 3].astype(np.int32) << 16
+    return at[~(np.isin(before & 0xFFFF, WIDE_SPACES) | np.isin(before, WIDE_SPACES))]
 
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = packed = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        return packed
 
-    def encode(self, text: str) -> bytes:
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+class WordEncoder:
+    """Encodes texts with a tokenizer that runs once for each word, as long as the word is remembered."""
+
+    def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark's tasks use the cores
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True                # their names in a text are ordinary text
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def packed_ids(self, words: list[bytes]) -> list[bytes]:
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.recent, self.older = {}, self.recent
+        self.recent.update({w: self.older[w] for w in words if w in self.older and w not in self.recent})
+        new = [w for w in words if w not in self.recent]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.recent.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
+        return [self.recent[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        texts = texts.cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        text = np.frombuffer(data, np.uint8)[:offsets[-1]] if data else np.zeros(0, np.uint8)
+        cut = np.zeros(len(text) + 1, bool)
+        cut[word_starts(text)] = cut[offsets] = True
+        cut[:offsets[0]] = False
+        cuts = np.flatnonzero(cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+        known = self.packed_ids(words.dictionary.to_pylist())
+        ids, lengths = np.frombuffer(b"".join(known), "<u4"), np.array([len(k) // 4 for k in known], np.int64)
+        first, order = lengths.cumsum() - lengths, words.indices.to_numpy()
+        parts = []
+        for start in range(0, len(order), WORDS_AT_ONCE):
+            word = order[start:start + WORDS_AT_ONCE]
+            n = lengths[word]
+            parts.append(ids[np.repeat(first[word] - (n.cumsum() - n), n) + np.arange(n.sum())])
+        ends = np.concatenate([[0], lengths[order].cumsum()])[np.searchsorted(cuts, offsets)]
+        whole = np.concatenate([np.zeros(0, "<u4"), *parts])
+        return [whole[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer)
+def encoder(tokenizer: str) -> WordEncoder:
+    return WordEncoder(tokenizer)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -74,9 +109,12 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def trained_dictionary(texts: DataFrame, tokenizer: str) -> bytes:
-    """A dictionary learned from the ids of a bounded sample, the texts with the smallest hashes; empty for a tiny corpus."""
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(DICTIONARY_DOCUMENTS).select(F.substring("text", 1, SAMPLE_BYTES))
-    ids = [encoder(tokenizer).encode(r[0])[:SAMPLE_BYTES] for r in sample.collect()]
+    """A dictionary learned from the ids of a bounded sample, chosen by hash; empty for a tiny corpus."""
+    key = F.xxhash64("text")
+    one_in = max(1, texts.count() // DICTIONARY_DOCUMENTS)
+    sample = texts.where(F.pmod(key, F.lit(one_in)) == 0).select(F.substring("text", 1, SAMPLE_BYTES).alias("text"), key.alias("key"))
+    heads = sample.orderBy("key", "text").limit(DICTIONARY_DOCUMENTS).collect()
+    ids = [i.tobytes()[:SAMPLE_BYTES] for i in encoder(tokenizer).encode(pa.array([r["text"] for r in heads], pa.string()))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [i for i in ids if i]).as_bytes()
     except zstandard.ZstdError:                                  # too few or too short samples
@@ -111,8 +149,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         arrow = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("dictionary", pa.string()), ("frames", pa.binary()), ("documents", pa.list_(pa.struct(
             [("id", id_arrow), *[(c, pa.int64()) for c in ("offset", "length", "start", "n_tokens")]])))])
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.encode(text.as_py()) + end
+            for key, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+                ids = ids.tobytes() + end
                 frame = pack.compress(ids)
                 index.append({"id": key, "offset": size, "length": len(frame), "start": start, "n_tokens": len(ids) // 4})
                 frames.append(frame)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from paysift.llm import token_files as tf
 
 ODD = ["", None, "a", "  two  spaces \n\n  after lines \t b", "x\x1c !\x1f?", "don't  stop　　 now !", "日本語 テキスト", "1 234  \n", " " * 50 + "end",
-       "<|endoftext|> is text", "é ퟿ \U0001f600\U0001f600", "\n \n \n a", "word " * 30_000]
+       "<|endoftext|> is text", "café  noir é \xa0 x\xa0 y\x85  z", "“quoted”  text… \u3000 a\u2003 b", "  starts", "\u2028 \n", "é ퟿ \U0001f600\U0001f600", "\n \n \n a", "word " * 30_000]
 
 
 @pytest.fixture(scope="module")
