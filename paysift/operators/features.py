@@ -75,6 +75,29 @@ def add_graph_features_as_of(rows: DataFrame, cutoff: int, card: str = CARD, tim
     return _mask_degrees(joined, card)
 
 
+def add_graph_features_so_far(rows: DataFrame, card: str = CARD, time_col: str = TIME, id_col: str = ID,
+                              bucket_seconds: int = HISTORY_BUCKET_SECONDS) -> DataFrame:
+    """Degrees as they stood at each row: attribute values seen up to its (time, id), the row itself included.
+
+    A value adds one to its card's degree at its first occurrence. These additions join the rows as rows of their own,
+    and one running total per card gives the degrees: no card's values are gathered.
+    """
+    added = None
+    for attr, name in GRAPH_PAIRS:
+        first = rows.where(F.col(card).isNotNull() & F.col(attr).isNotNull()).groupBy(card, attr).agg(
+            F.min(F.struct(time_col, id_col)).alias("at"))
+        new = first.groupBy(card, "at").agg(F.count(F.lit(1)).alias("n"))
+        new = new.select(card, F.col(f"at.{time_col}").alias(time_col), F.col(f"at.{id_col}").alias(id_col),
+                         *[(F.col("n") if n == name else F.lit(0).cast("long")).alias(f"new_{n}") for _, n in GRAPH_PAIRS])
+        added = new if added is None else added.unionByName(new)
+    marked = rows.withColumn("is_row", F.lit(True)).unionByName(added, allowMissingColumns=True)
+    names = [name for _, name in GRAPH_PAIRS]
+    total = running_before(marked, [card], [time_col, id_col], F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long"),
+                           {name: F.coalesce(f"new_{name}", F.lit(0).cast("long")) for name in names}, ties="exclude", peers=True)
+    total = total.where("is_row").withColumns({name: F.col(name) + F.col(f"{name}_at") for name in names})
+    return _mask_degrees(total, card).select(*[c for c in rows.columns if c not in names], *names)
+
+
 def add_behaviour_features(rows: DataFrame, card: str = CARD, time_col: str = TIME, id_col: str = ID,
                            amount: str = AMOUNT, bucket_seconds: int = HISTORY_BUCKET_SECONDS,
                            group_attrs: DataFrame | None = None) -> DataFrame:

@@ -124,6 +124,30 @@ FROM j LEFT JOIN dd ON j.card1 = dd.card1 LEFT JOIN ed ON j.card1 = ed.card1
 """
 
 
+def graph_features_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-to-device and card-to-email degrees as they stood at each payment, for training without a look ahead."""
+    return feat.add_graph_features_so_far(joined_rows(spark, data_dir)).select(
+        ID, CARD, TIME, DEVICE, EMAIL, "card1_device_degree", "card1_email_degree")
+
+
+GRAPH_FEATURES_SO_FAR_SQL = """
+WITH j AS (SELECT p.TransactionID, p.TransactionDT, p.card1, p.P_emaildomain, i.DeviceInfo
+           FROM payments p LEFT JOIN payment_identity i ON p.TransactionID = i.TransactionID),
+k AS (SELECT card1, TransactionDT, TransactionID, list(DISTINCT DeviceInfo) AS devices, list(DISTINCT P_emaildomain) AS emails
+      FROM j WHERE card1 IS NOT NULL GROUP BY ALL),
+d AS (SELECT card1, DeviceInfo AS v, min((TransactionDT, TransactionID)) AS t FROM j WHERE DeviceInfo IS NOT NULL GROUP BY ALL),
+e AS (SELECT card1, P_emaildomain AS v, min((TransactionDT, TransactionID)) AS t FROM j WHERE P_emaildomain IS NOT NULL GROUP BY ALL),
+n AS (SELECT k.card1, k.TransactionDT, k.TransactionID,
+             sum((SELECT count(*) FROM d WHERE d.card1 = k.card1 AND d.t = (k.TransactionDT, k.TransactionID))) OVER w AS nd,
+             sum((SELECT count(*) FROM e WHERE e.card1 = k.card1 AND e.t = (k.TransactionDT, k.TransactionID))) OVER w AS ne
+      FROM k WINDOW w AS (PARTITION BY card1 ORDER BY TransactionDT, TransactionID))
+SELECT j.TransactionID, j.card1, j.TransactionDT, j.DeviceInfo, j.P_emaildomain,
+       CASE WHEN j.DeviceInfo IS NOT NULL THEN CAST(n.nd AS BIGINT) END AS card1_device_degree,
+       CASE WHEN j.P_emaildomain IS NOT NULL THEN CAST(n.ne AS BIGINT) END AS card1_email_degree
+FROM j LEFT JOIN n ON j.card1 = n.card1 AND j.TransactionDT = n.TransactionDT AND j.TransactionID = n.TransactionID
+"""
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table: every joined input column plus the six derived features."""
     return feat.build_feature_rows(load_payments_typed(spark, data_dir), load_identity(spark, data_dir))
