@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,25 +43,47 @@ WIDE_SPACES = [int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2000\u2001\u
 INDEX = "array<struct<id: {id}, offset: bigint, length: bigint, start: bigint, n_tokens: bigint>>"
 
 
+def byte_kinds() -> np.ndarray:
+    """0 for bytes beyond ASCII; white space, letters, digits, apostrophe, other characters."""
+    kinds = np.where(np.arange(256) < 128, OTHER, 0).astype(np.uint8)
+    kinds[[9, 10, 11, 12, 13, 32]] = SPACE
+    kinds[[*range(65, 91), *range(97, 123)]] = LETTER
+    kinds[48:58] = DIGIT
+    kinds[39] = APOSTROPHE                                       # begins endings such as 's, which hold letters
+    return kinds
+
+
 def word_starts(text: np.ndarray) -> np.ndarray:
-    """Where words begin in UTF-8 bytes, each with the white space before it.
+    """Places in UTF-8 bytes that byte-level BPE never joins characters across, so that each part always has the same ids.
 
-    Byte-level BPE never joins characters across the start of a run of white space, so such a word always has the same
-    ids. Runs are found by their ASCII characters; where other white space might come before one, the words stay together.
+    These are the starts of runs of white space, and changes between ASCII letters, digits and other characters. Where
+    white space beyond ASCII might come before a run, the parts stay together.
     """
-    space = (text == 32) | ((text >= 9) & (text <= 13))
-    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    before = text[at - 1].astype(np.int32) | text[at - 2].astype(np.int32) << 8 | text[at - 3].astype(np.int32) << 16
-    return at[~(np.isin(before & 0xFFFF, WIDE_SPACES) | np.isin(before, WIDE_SPACES))]
+    kind = KINDS[text]
+    at = np.flatnonzero(BREAKS[kind[:-1], kind[1:]]) + 1
+    before = text[at - 1].astype(np.int32)
+    wide = np.flatnonzero(before >= 0x80)
+    end = at[wide]
+    before = before[wide] | text[end - 2].astype(np.int32) << 8 | text[end - 3].astype(np.int32) << 16
+    return np.delete(at, wide[np.isin(before & 0xFFFF, WIDE_SPACES) | np.isin(before, WIDE_SPACES)])
+
+
+SPACE, LETTER, DIGIT, APOSTROPHE, OTHER = range(1, 6)
+KINDS = byte_kinds()
+BREAKS = np.zeros((6, 6), bool)
+BREAKS[[0, LETTER, DIGIT, APOSTROPHE, OTHER], SPACE] = True
+for before, after in ((LETTER, DIGIT), (LETTER, APOSTROPHE), (LETTER, OTHER), (DIGIT, LETTER), (DIGIT, APOSTROPHE), (DIGIT, OTHER), (OTHER, LETTER), (OTHER, DIGIT)):
+    BREAKS[before, after] = True
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that runs once for each word, as long as the word is remembered."""
+    """Encodes texts with a tokenizer that runs once for each word or other part, as long as it is remembered."""
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")   # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True                # their names in a text are ordinary text
+        self.merges = self.tokenizer.model
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -68,9 +91,17 @@ class WordEncoder:
         if len(self.recent) > REMEMBERED_WORDS:
             self.recent, self.older = {}, self.recent
         self.recent.update({w: self.older[w] for w in words if w in self.older and w not in self.recent})
-        new = [w for w in words if w not in self.recent]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.recent.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
+        mixed = []
+        for w in words:
+            if w not in self.recent:
+                bare = w[1:] if w[0] == 32 else w
+                if bare.isalpha() or bare.isdigit():             # nothing left to split: only the merges are needed
+                    spelled = bare.decode() if bare is w else "\u0120" + bare.decode()
+                    self.recent[w] = array("I", [t.id for t in self.merges.tokenize(spelled)]).tobytes()
+                else:
+                    mixed.append(w)
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in mixed], add_special_tokens=False)
+        self.recent.update((w, array("I", f.ids).tobytes()) for w, f in zip(mixed, found))
         return [self.recent[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:

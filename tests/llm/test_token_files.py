@@ -1,10 +1,12 @@
 """Token files against the tokenizers library itself."""
 
 import os
+import random
 import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from paysift.llm import token_files as tf
 
 ODD = ["", None, "a", "  two  spaces \n\n  after lines \t b", "x\x1c !\x1f?", "don't  stop　　 now !", "日本語 テキスト", "1 234  \n", " " * 50 + "end",
-       "<|endoftext|> is text", "café  noir é \xa0 x\xa0 y\x85  z", "“quoted”  text… \u3000 a\u2003 b", "  starts", "\u2028 \n", "é ퟿ \U0001f600\U0001f600", "\n \n \n a", "word " * 30_000]
+       "<|endoftext|> is text", "café  noir é \xa0 x\xa0 y\x85  z", "“quoted”  text… \u3000 a\u2003 b", "  starts", "it's 'tis we'll've ''s x'3 a1b2 3rd (a)b.c,d! é's 5' \"'re\"", "don'\u2019t ’s", "\u2028 \n", "é ퟿ \U0001f600\U0001f600", "\n \n \n a", "word " * 30_000]
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,13 @@ def test_files_hold_what_the_library_gives(spark, library, monkeypatch):
     assert len(one) == 2 and {r.start for r in one} == {r.start for r in found if r.id == 4}
 
 
+def test_random_characters(library):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(" \n\t'sdltrve3.,é\xa0\u2003’日", k=60)) for _ in range(3000)]
+    found = tf.encoder(tf.read_tokenizer()).encode(pa.array(texts))
+    assert [[*ids.tolist(), tf.END_ID] for ids in found] == [library(t) for t in texts]
+
+
 def test_real_texts_share_a_dictionary(spark, root, library):
     docs = spark.read.parquet(os.path.join(root, "sf0.001", "documents.parquet"))
     found = tf.documents_in_token_files(spark, os.path.join(root, "sf0.001")).orderBy("doc_id").collect()
