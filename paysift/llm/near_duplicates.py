@@ -149,15 +149,24 @@ def remaining_links(members: DataFrame, texts: DataFrame, threshold: float) -> D
     """All links (a, b) between similar texts that share a bucket but no root; ``members`` has (key, id, root).
 
     Each bucket is cut into blocks, and every two blocks meet in a task that returns links only, so that neither a
-    task nor the number of rows grows with all pairs of a large bucket.
+    task nor the number of rows grows with all pairs of a large bucket. A root with many texts has blocks of its own,
+    which never meet each other: a few stragglers beside a large class cost work in proportion to that class.
     """
     mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    rest = stored(members.join(mixed, "key").select("key", "id", "root"), "uncompared")
-    lengths = texts.join(rest.select("id"), "id", "left_semi").groupBy("id").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES, F.lit(1))).cast("int")
-    cut = rest.join(lengths, "id").groupBy("key").agg(blocks.alias("blocks"))
-    dealt = (rest.join(cut, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = members.join(mixed, "key").select("key", "id", "root")
+    lengths = texts.groupBy("id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    rest = stored(rest.join(lengths, "id"), "uncompared")
+    classes = rest.groupBy("key", "root").agg(F.count(F.lit(1)).alias("texts"), F.sum("bytes").alias("bytes"))
+    owner = F.when((F.col("texts") >= BLOCK) | (F.col("bytes") >= BLOCK_BYTES), F.col("root"))
+    parts = F.ceil(F.greatest(F.sum("texts") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    cuts = (classes.groupBy("key", owner.alias("owner")).agg(parts.alias("parts"))
+            .groupBy("key").agg(F.collect_list(F.struct("owner", "parts", F.sequence(F.lit(0), F.col("parts") - 1).alias("part"))).alias("cuts")))
+    blocks = F.flatten(F.transform("cuts", lambda c: F.transform(c.part, lambda part: c.withField("part", part))))
+    cuts = cuts.select("key", F.transform(blocks, lambda b, number: b.withField("number", number)).alias("blocks"))
+    owner = F.when(F.exists("blocks", lambda b: b.owner == F.col("root")), F.col("root"))
+    own = F.filter("blocks", lambda b: b.owner.eqNullSafe(F.col("owner")) & (b.part == F.pmod(F.xxhash64("id"), b.parts)))[0].number
+    met = F.filter("blocks", lambda b: F.col("owner").isNull() | ~b.owner.eqNullSafe(F.col("owner"))).number
+    dealt = (rest.join(cuts, "key").withColumn("owner", owner).select("key", "id", "root", own.alias("block"), F.explode(met).alias("with"))
              .select("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block", "id", "root"))
     return dealt.join(texts, "id").groupBy("key", "one", "other").applyInArrow(block_links(threshold), "a long, b long").distinct()
 
@@ -195,28 +204,21 @@ def components(links: DataFrame) -> DataFrame:
 def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between similar texts that share a bucket; ``buckets`` has (key, id), ``texts`` has (id, text).
 
-    Each bucket is compared with one leader at a time, the text that shares the most buckets with others, so a bucket
-    of n texts makes n pairs and not n^2. Texts that the links so far already join are not compared again. Rounds go
-    on with new leaders until one finds nothing new; then all texts of a bucket that are still apart are compared.
+    First each bucket is compared with its leader, the text that shares the most buckets with others, which joins most
+    near copies by n pairs and not n^2. Then the texts of a bucket that are still in different classes are compared.
     """
-    sizes = stored(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
+    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(buckets.join(sizes, "key"), "shared-buckets")
     weights = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "candidates")
-    members = shared.join(weights, "id").select("key", "id", "weight", F.col("id").alias("root"))
     texts = stored(texts.join(weights.select("id"), "id", "left_semi"), "candidate-texts")
-    links = None
-    while True:
-        members = stored(members, "members")
-        leaders = stored(members.groupBy("key").agg(F.max_by(F.struct("id", "root"), F.struct("weight", -F.col("id"))).alias("leader")), "leaders")
-        compared = members.join(leaders, "key")
-        pairs = compared.where("root != leader.root").select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = stored(linked(pairs, texts, threshold), "links")
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links.union(stored(remaining_links(compared.where("id != leader.id"), texts, threshold), "remaining-links"))
-        roots = stored(components(links), "roots").withColumnRenamed("root", "joined")
-        members = (compared.where("id != leader.id").select("key", "id", "weight").join(roots, "id", "left")
-                   .select("key", "id", "weight", F.coalesce("joined", "id").alias("root")))
+    members = shared.join(weights, "id")
+    leaders = members.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
+    compared = stored(shared.join(leaders, "key").where("id != leader").select("key", "id", "n", "leader"), "led-buckets")
+    links = stored(linked(compared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), texts, threshold), "links")
+    roots = stored(components(links), "roots")
+    # A bucket of two has no pair left.
+    apart = compared.where("n > 2").join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    return links.union(stored(remaining_links(apart, texts, threshold), "remaining-links"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,12 +243,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, id_co
     links = similar_links(stored(buckets.distinct(), "buckets"), rows, threshold)
     same = copies.join(firsts, ["h1", "h2"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     classes = components(links.union(same)).select(F.col("id").alias("member"), "root")
-    joined = docs.select(whole_row(docs).alias("row"), docs[id_col].cast("long").alias("id")).join(classes, F.col("id") == F.col("member"), "left")
+    whole = docs.select(whole_row(docs).alias("row"), docs[id_col].cast("long").alias("id"))
+    joined = whole.where("id is not null").join(classes, F.col("id") == F.col("member"), "left")
     # The join has already brought the rows of an id together.
     first = F.row_number().over(Window.partitionBy("id").orderBy("id")) == 1
-    joined = joined.select("row", "id", F.coalesce("root", "id").alias("class"), first.alias("first"))
-    return unpacked(joined, "row", docs.columns, class_id=F.col("class"),
-                    kept=F.col("id").isNull() | ((F.col("id") == F.col("class")) & F.col("first")))
+    joined = joined.select("row", F.coalesce("root", "id").alias("class"), ((F.coalesce("root", "id") == F.col("id")) & first).alias("first"))
+    without_id = whole.where("id is null").select("row", F.col("id").alias("class"), F.lit(True).alias("first"))
+    return unpacked(joined.union(without_id), "row", docs.columns, class_id=F.col("class"), kept=F.col("first"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

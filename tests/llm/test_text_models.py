@@ -208,3 +208,19 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     assert [r["verdict"] for r in trained] == ["block", "allow"]
     alone = url_filter.filter_urls(new, spark.createDataFrame([], "url string, unwanted int"), {})
     assert {r["verdict"] for r in alone.collect()} == {"allow"}
+
+
+def test_stragglers_meet_a_large_class_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rng = random.Random(8)
+    base = " ".join(f"w{rng.randrange(10**6)}" for _ in range(300))
+    texts = {i: edited(rng, base, 1) for i in range(40)} | {50: "unlike all others here", 51: edited(rng, base, 1)}
+    frame = spark.createDataFrame(list(texts.items()), "id long, text string")
+    members = spark.createDataFrame([(1, i, 0 if i < 40 else i) for i in texts], "key long, id long, root long")
+    monkeypatch.setattr(near_duplicates, "block_links", lambda threshold: lambda rows: pa.table(
+        {"a": [rows.num_rows], "b": [1000 * rows["one"][0].as_py() + rows["other"][0].as_py()]}))
+    met = near_duplicates.remaining_links(members, frame, 0.8).collect()
+    monkeypatch.undo()
+    assert sum(r["a"] for r in met) < 4 * len(texts)
+    found = near_duplicates.remaining_links(members, frame, 0.8).collect()
+    assert {tuple(sorted(r)) for r in found} == {(i, 51) for i in range(40)}
