@@ -181,8 +181,8 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, root) for every id in a link (a, b): the smallest id that can be reached over links.
 
-    Alternates two steps until nothing changes: larger neighbours of an id move to its smallest neighbour, then
-    smaller neighbours and the id itself do. Chains shorten fast, so the number of rounds grows slowly with their
+    Alternates two steps until each id has one link, to its root: larger neighbours of an id move to its smallest
+    neighbour, then smaller neighbours and the id itself do. Chains shorten fast, so the number of rounds grows slowly with their
     length. Every step's links go to the shared folder.
     """
     def down(df: DataFrame) -> DataFrame:
@@ -191,9 +191,13 @@ def components(links: DataFrame) -> DataFrame:
     def smallest(df: DataFrame) -> DataFrame:
         return stored(df.groupBy("a").agg(F.min("b").alias("m")), "smallest").withColumn("m", F.least("a", "m"))
 
-    links, before = stored(down(links), "links"), None
-    while (now := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
-        before = now
+    def open_ids(df: DataFrame) -> int:
+        """Ids with several smaller neighbours, or with smaller and larger ones."""
+        ends = df.select(F.col("a").alias("id"), F.lit(1).alias("up")).union(df.select("b", F.lit(0)))
+        return ends.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 or (up = 1 and low = 0)").count()
+
+    links = stored(down(links), "links")
+    while open_ids(links):
         both = links.union(links.select("b", "a"))
         links = stored(down(both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))), "links")
         moved = links.join(smallest(links), "a")
@@ -215,8 +219,9 @@ def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> Dat
     leaders = members.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
     compared = stored(shared.join(leaders, "key").where("id != leader").select("key", "id", "n", "leader"), "led-buckets")
     links = stored(linked(compared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), texts, threshold), "links")
-    roots = stored(components(links), "roots")
-    # A bucket of two has no pair left.
+    # Two steps along the links find a common root for most texts that they join; a bucket of two has no pair left.
+    up = stored(links.groupBy(F.col("b").alias("id")).agg(F.least(F.min("a"), F.col("id")).alias("root")), "first-roots")
+    roots = up.join(up.toDF("root", "top"), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
     apart = compared.where("n > 2").join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
     return links.union(stored(remaining_links(apart, texts, threshold), "remaining-links"))
 
