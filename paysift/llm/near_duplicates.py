@@ -135,18 +135,25 @@ def block_links(threshold: float):
         a, b = left[a], right[b]
         if one[0] == other[0]:
             a, b = a[a < b], b[a < b]
-        close = [np.zeros(0, dtype=bool)]
-        for at in range(0, len(a), 100):
-            part = slice(at, at + 100)
-            close.append(similarities(texts.take(pa.array(a[part])), texts.take(pa.array(b[part]))) >= threshold - 1e-9)
-        close = np.concatenate(close)
-        return pa.table({"a": pa.array(ids[a[close]], pa.int64()), "b": pa.array(ids[b[close]], pa.int64())})
+        # A link between texts that earlier links of this task join adds nothing to the classes.
+        _, group = np.unique(roots, return_inverse=True)
+        links = []
+        while len(a):
+            now_a, now_b, a, b = a[:100], b[:100], a[100:], b[100:]
+            close = similarities(texts.take(pa.array(now_a)), texts.take(pa.array(now_b))) >= threshold - 1e-9
+            for x, y in zip(now_a[close], now_b[close]):
+                if group[x] != group[y]:
+                    group[group == group[y]] = group[x]
+                    links.append((ids[x], ids[y]))
+            apart = group[a] != group[b]
+            a, b = a[apart], b[apart]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return find
 
 
 def remaining_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """All links (a, b) between similar texts that share a bucket but no root; ``members`` has (key, id, root).
+    """Links (a, b) that join all similar texts that share a bucket but no root; ``members`` has (key, id, root).
 
     Each bucket is cut into blocks, and every two blocks meet in a task that returns links only, so that neither a
     task nor the number of rows grows with all pairs of a large bucket. A root with many texts has blocks of its own,
@@ -206,7 +213,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_links(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between similar texts that share a bucket; ``buckets`` has (key, id), ``texts`` has (id, text).
+    """Links (a, b) that join all similar texts that share a bucket; ``buckets`` has (key, id), ``texts`` has (id, text).
 
     First each bucket is compared with its leader, the text that shares the most buckets with others, which joins most
     near copies by n pairs and not n^2. Then the texts of a bucket that are still in different classes are compared.

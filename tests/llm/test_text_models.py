@@ -223,4 +223,5 @@ def test_stragglers_meet_a_large_class_in_proportion_to_its_size(spark, monkeypa
     monkeypatch.undo()
     assert sum(r["a"] for r in met) < 4 * len(texts)
     found = near_duplicates.remaining_links(members, frame, 0.8).collect()
-    assert {tuple(sorted(r)) for r in found} == {(i, 51) for i in range(40)}
+    # Any link to the large class joins the similar straggler to it; each task returns one.
+    assert {max(r) for r in found} == {51} and all(min(r) < 40 for r in found)
