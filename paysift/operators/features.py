@@ -36,8 +36,12 @@ def add_time_features(df: DataFrame, time_col: str = TIME) -> DataFrame:
 
 
 def join_identity(payments: DataFrame, identity: DataFrame) -> DataFrame:
-    """Every payment row with every identity row of its id; identity columns null when none."""
-    return payments.join(identity, ID, "left")
+    """Every payment row with every identity row of its id; identity columns null when none.
+
+    Identity records grow with the payments. Few of their columns are read, so Spark takes their file for a small table
+    and would send it whole to the driver and every executor; the hint has both sides sorted instead.
+    """
+    return payments.join(identity.hint("merge"), ID, "left")
 
 
 def card_attribute_degree(rows: DataFrame, attr: str, card: str = CARD, name: str = "degree") -> DataFrame:

@@ -1,11 +1,15 @@
 """Feature operators on small hand-built rows (including repeats, nulls and NaN)."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators import features as feat
 from paysift.operators import profile as prof
+from paysift.plans import features as plans
+from paysift.plans import quality, requests, training
 from paysift.sources.tables import nan_to_null
 
 SCHEMA = "TransactionID long, TransactionDT long, card1 long, TransactionAmt double"
@@ -120,3 +124,15 @@ def test_profile_as_of_ignores_later_rows(spark):
     assert list(p) == [1] and p[1].txn_count == 1 and p[1].amt_mean == 10.0 and p[1].device_degree == 1
     d = prof.profile_defaults_frame(rows, as_of=150).first()
     assert d.amt_mean_default == 10.0
+
+
+IDENTITY_READERS = [
+    plans.build_feature_table,
+]
+
+
+@pytest.mark.parametrize("query", IDENTITY_READERS, ids=lambda q: q.__name__)
+def test_identity_records_are_not_sent_whole_to_every_task(spark, root, capsys, query):
+    query(spark, os.path.join(root, "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "BroadcastHashJoin [TransactionID" not in plan
