@@ -129,6 +129,7 @@ def test_profile_as_of_ignores_later_rows(spark):
 IDENTITY_READERS = [
     plans.build_feature_table,
     training.class_weight_query,
+    plans.feature_table,
 ]
 
 
