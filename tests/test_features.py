@@ -130,6 +130,7 @@ IDENTITY_READERS = [
     plans.build_feature_table,
     training.class_weight_query,
     plans.feature_table,
+    training.impute_features_query,
 ]
 
 
