@@ -131,6 +131,7 @@ IDENTITY_READERS = [
     training.class_weight_query,
     plans.feature_table,
     training.impute_features_query,
+    plans.leakage_check,
 ]
 
 
