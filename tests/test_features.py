@@ -132,6 +132,7 @@ IDENTITY_READERS = [
     plans.feature_table,
     training.impute_features_query,
     plans.leakage_check,
+    training.training_summary_query,
 ]
 
 
