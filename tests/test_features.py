@@ -133,6 +133,7 @@ IDENTITY_READERS = [
     training.impute_features_query,
     plans.leakage_check,
     training.training_summary_query,
+    training.ordinal_encode_query,
 ]
 
 
