@@ -134,6 +134,7 @@ IDENTITY_READERS = [
     plans.leakage_check,
     training.training_summary_query,
     training.ordinal_encode_query,
+    quality.serving_skew,
 ]
 
 
