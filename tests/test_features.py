@@ -135,6 +135,7 @@ IDENTITY_READERS = [
     training.training_summary_query,
     training.ordinal_encode_query,
     quality.serving_skew,
+    training.labelled_feature_rows,
 ]
 
 
