@@ -136,6 +136,7 @@ IDENTITY_READERS = [
     training.ordinal_encode_query,
     quality.serving_skew,
     training.labelled_feature_rows,
+    plans.approx_profile_defaults,
 ]
 
 
