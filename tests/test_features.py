@@ -137,6 +137,7 @@ IDENTITY_READERS = [
     quality.serving_skew,
     training.labelled_feature_rows,
     plans.approx_profile_defaults,
+    plans.profile_defaults,
 ]
 
 
