@@ -138,6 +138,7 @@ IDENTITY_READERS = [
     training.labelled_feature_rows,
     plans.approx_profile_defaults,
     plans.profile_defaults,
+    requests.request_profile_features,
 ]
 
 
