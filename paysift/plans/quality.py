@@ -67,24 +67,18 @@ def serving_skew(spark: SparkSession, data_dir: str, start: int = features.SCORE
                                                             "training_mean", "serving_mean", "mean_gap")
 
 
-def isotonic_steps(rows: DataFrame, path: str) -> list[tuple[float, float]] | None:
-    """Fit labels by a never-falling function of ``p``, save it to ``path``, and return its corners; None for one label value."""
-    from pyspark.ml.regression import IsotonicRegression
+def isotonic_calibrator(rows: DataFrame, path: str):
+    """Fit labels by a never-falling function of ``p``, save it to ``path`` and load it from there; None for one label value.
+
+    It adds the column ``isotonic``: on a straight line between neighbouring fitted ``p``, and the nearest one's value outside them.
+    """
+    from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 
     if rows.select("label").distinct().count() < 2:
         return None
-    model = IsotonicRegression(featuresCol="p").fit(rows.select("p", F.col("label").cast("double").alias("label")))
-    model.write().save(path)
-    return list(zip(model.boundaries.tolist(), model.predictions.tolist()))
-
-
-def isotonic_calibration(p: Column, steps: list[tuple[float, float]]) -> Column:
-    """The value at ``p``: on a straight line between corners, and the nearest corner's value outside them."""
-    corners = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in steps])
-    below = F.element_at(F.filter(corners, lambda c: c["x"] <= p), -1)
-    above = F.get(F.filter(corners, lambda c: c["x"] > p), 0)
-    line = below["y"] + (above["y"] - below["y"]) * (p - below["x"]) / (above["x"] - below["x"])
-    return F.when(below.isNull(), above["y"]).when(above.isNull(), below["y"]).otherwise(line)
+    fit = IsotonicRegression(featuresCol="p", predictionCol="isotonic")
+    fit.fit(rows.select("p", F.col("label").cast("double").alias("label"))).write().save(path)
+    return IsotonicRegressionModel.load(path)
 
 
 def compare_calibrators_frame(rows: DataFrame, start: int, path: str) -> DataFrame:
@@ -94,9 +88,10 @@ def compare_calibrators_frame(rows: DataFrame, start: int, path: str) -> DataFra
     platt = fit_platt_frame(spark, fitted.select(F.col("p").alias("p_raw"), "label"))
     platt.write.parquet(f"{path}/platt")
     a, b, identity, n = spark.read.parquet(f"{path}/platt").select("a", "b", "identity", "n_rows").first()
-    steps = isotonic_steps(fitted, f"{path}/isotonic")
+    isotonic = isotonic_calibrator(fitted, f"{path}/isotonic")
+    tested = isotonic.transform(tested) if isotonic else tested.withColumn("isotonic", F.col("p"))
     p = F.col("p")
-    values = {"identity": p, "platt": p if identity else platt_calibration(p, a, b), "isotonic": isotonic_calibration(p, steps) if steps else p}
+    values = {"identity": p, "platt": p if identity else platt_calibration(p, a, b), "isotonic": F.col("isotonic")}
     stats = tested.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("label").cast("double")).alias("rate"),
                        *[F.struct(F.avg((v - F.col("label")) ** 2), F.avg(v)).alias(k) for k, v in values.items()]).first()
     return spark.createDataFrame([(k, n, stats["n"], *stats[k], stats["rate"]) for k in values],

@@ -58,6 +58,12 @@ def test_isotonic_calibration_and_comparison(spark):
     assert len({round(v, 12) for v in flat.values()}) == 1
 
 
+def test_isotonic_calibration_keeps_the_nearest_value_outside_the_fitted_range(spark):
+    rows = spark.createDataFrame([(0.3, 0, 1), (0.4, 1, 2), (0.6, 1, 3), (0.1, 0, 10), (0.35, 1, 11), (0.9, 1, 12)], "p double, label int, time long")
+    found = {r.calibrator: r for r in quality.compare_calibrators_frame(rows, 10, tempfile.mkdtemp(prefix="calibrators-") + "/c").collect()}
+    assert np.isclose(found["isotonic"].mean_probability, (0 + 0.5 + 1) / 3)
+
+
 def test_segments_cover_all_scored_payments(spark, root):
     data = os.path.join(root, "odd")
     rows = quality.segment_quality(spark, data).collect()
