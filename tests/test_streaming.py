@@ -94,6 +94,18 @@ def test_request_intake_deduplicates_across_batches(spark):
     assert [(r.request_id, r.reason) for r in quarantine.collect()] == [(3, "malformed_json")]
 
 
+def test_small_files_share_a_micro_batch(spark):
+    t = datetime.datetime(2026, 6, 1)
+    # Made-up request bodies; request 2 is retried in a later file.
+    rows = [(i, t, "api", f'{{"TransactionID": {i}}}') for i in (1, 2, 2, 3)]
+    base = tempfile.mkdtemp(prefix="intake-")
+    _write_parts(spark, rows, schemas.SCORE_REQUESTS, os.path.join(base, "score_requests.parquet"), [[0, 1], [2], [3]])
+    found = sreq.stream_ingest_requests(spark, base)
+    assert sorted(r.request_id for r in found.collect()) == [1, 2, 3]
+    folder = os.path.dirname(os.path.dirname(found.inputFiles()[0])).removeprefix("file:").removesuffix("/output")
+    assert [f for f in os.listdir(f"{folder}/checkpoint/requests/offsets") if f.isdigit()] == ["0"]
+
+
 def test_recovery_stream_honours_late_earlier_reply(spark):
     t = datetime.datetime(2026, 4, 1, 12, 0, 0)
     decisions = spark.createDataFrame([(1, "Flag"), (2, "Flag"), (3, "Approve"), (4, "Flag")],
