@@ -42,7 +42,8 @@ def first_replies(replies: DataFrame) -> DataFrame:
 
 def resolve(decisions: DataFrame, first: DataFrame) -> DataFrame:
     """Resolution state per decided payment from its deciding reply (only Flag payments need one)."""
-    j = decisions.select(ID, "status").join(first, ID, "left")
+    # Replies grow with the payments; without the hint Spark may send them whole to every task.
+    j = decisions.select(ID, "status").join(first.hint("merge"), ID, "left")
     is_flag = F.col("status") == FLAG
     act = F.when(is_flag, F.col("resolution_action"))
     state = (F.when(~is_flag, F.lit(NOT_NEEDED))

@@ -12,7 +12,7 @@ from paysift.session import work_dir
 from paysift.sources import schemas, sinks
 from paysift.sources.schemas import ID
 from paysift.sources.tables import path_exists
-from paysift.streaming.runner import job_folders, read_table_stream, run_available_now
+from paysift.streaming.runner import BATCH_BYTES, job_folders, read_table_stream, run_available_now
 
 BEST_REPLY_FIELDS = ("reply_at", "reply_id", "act", "channel", "language")
 
@@ -22,9 +22,10 @@ def best_reply_stream(replies: DataFrame, flagged: DataFrame) -> DataFrame:
 
     The stream-static join keeps only replies of flagged payments, so the
     aggregation state holds one entry per flagged payment. No watermark: a
-    reply honoured however late it arrives.
+    reply honoured however late it arrives. Flagged payments grow with the
+    payments: the hint keeps Spark from sending them whole to every task.
     """
-    relevant = rec.counting_replies(replies).join(flagged, ID, "left_semi")
+    relevant = rec.counting_replies(replies).join(flagged.hint("merge"), ID, "left_semi")
     return relevant.groupBy(ID).agg(F.min(F.struct(*BEST_REPLY_FIELDS)).alias("r"))
 
 
@@ -56,5 +57,5 @@ def stream_recovery_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = f"{work_dir(spark, 'recovery-decisions')}/decisions"
     sinks.write_table(decisions_frame(spark, data_dir), stored)
     decisions = spark.read.parquet(stored)
-    replies = read_table_stream(spark, data_dir, "flag_replies", schemas.FLAG_REPLIES)
+    replies = read_table_stream(spark, data_dir, "flag_replies", schemas.FLAG_REPLIES, BATCH_BYTES)
     return run_resolution(spark, replies, decisions, output, checkpoint)

@@ -106,6 +106,15 @@ def test_small_files_share_a_micro_batch(spark):
     assert [f for f in os.listdir(f"{folder}/checkpoint/requests/offsets") if f.isdigit()] == ["0"]
 
 
+def test_recovery_sends_neither_replies_nor_flagged_payments_whole_to_every_task(spark, capsys):
+    decisions = spark.createDataFrame([(1, "Flag"), (2, "Approve")], "TransactionID long, status string")
+    replies = spark.createDataFrame([(10, 1, "yes", datetime.datetime(2026, 4, 1), "sms", "bm")], schemas.FLAG_REPLIES)
+    srec.best_reply_stream(replies, decisions.select("TransactionID")).explain()
+    rec.recovery_resolution(decisions, replies).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plans
+
+
 def test_recovery_stream_honours_late_earlier_reply(spark):
     t = datetime.datetime(2026, 4, 1, 12, 0, 0)
     decisions = spark.createDataFrame([(1, "Flag"), (2, "Flag"), (3, "Approve"), (4, "Flag")],
