@@ -8,89 +8,68 @@ micro-batch are ordered by id and continue from the stored totals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paysift.sources import schemas
 from paysift.sources.schemas import AMOUNT, CARD, ID
-from paysift.streaming.runner import job_folders, read_table_stream, run_available_now
+from paysift.sources.tables import path_exists
+from paysift.streaming.runner import BATCH_BYTES, job_folders, read_table_stream, run_available_now
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField(ID, T.LongType()), T.StructField(CARD, T.LongType()),
     T.StructField("prior_count", T.LongType()), T.StructField("prior_amt_mean", T.DoubleType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField("count", T.LongType()), T.StructField("amount_sum", T.DoubleType())])
-
-
-def update_card_history(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit each new payment of one card with the history before it, then advance the card's state."""
-    card = key[0]
-    count, total = state.get if state.exists else (0, 0.0)
-    pdf = pd.concat([b for b in batches if not b.empty], ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(ID, kind="mergesort")
-    amounts = pdf[AMOUNT].astype("float64")
-    n = len(pdf)
-    ids = pdf[ID].astype("int64").to_numpy()
-    if card is None or pd.isna(card):
-        # Null cards have no history; their state is never read.
-        out = pd.DataFrame({ID: ids, CARD: pd.array([pd.NA] * n, dtype="Int64"),
-                            "prior_count": pd.array([pd.NA] * n, dtype="Int64"),
-                            "prior_amt_mean": pd.array([pd.NA] * n, dtype="Float64")})
-    else:
-        prior_n = count + np.arange(n, dtype="int64")
-        filled = amounts.fillna(0.0).to_numpy()
-        prior_sum = total + (filled.cumsum() - filled)
-        mean = pd.array(prior_sum / np.maximum(prior_n, 1), dtype="Float64")
-        mean[(prior_n == 0) | amounts.isna().to_numpy()] = pd.NA
-        out = pd.DataFrame({ID: ids, CARD: pd.array([int(card)] * n, dtype="Int64"),
-                            "prior_count": pd.array(prior_n, dtype="Int64"), "prior_amt_mean": mean})
-        count += n
-        total += float(filled.sum())
-    state.update((int(count), float(total)))
-    yield out
-
-
-def _ship_by_value() -> None:
-    """Send the state function to Python workers by value, so executors need no installed copy of this package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def card_history_stream(payments: DataFrame) -> DataFrame:
-    """Streaming plan: per-card state over the payment stream (append mode, no timeout)."""
-    _ship_by_value()
-    return payments.select(ID, CARD, AMOUNT).dropDuplicates([ID]).groupBy(CARD).applyInPandasWithState(
-        update_card_history, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+TOTALS_SCHEMA = f"{CARD} bigint, count bigint, amount_sum double"
+
+
+def card_history(payments: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each new payment with its card's history: the stored totals and the card's smaller ids among the new ones."""
+    earlier = Window.partitionBy(CARD).orderBy(ID).rowsBetween(Window.unboundedPreceding, -1)
+    n = F.coalesce("count", F.lit(0)) + F.count(F.lit(1)).over(earlier)
+    total = F.coalesce("amount_sum", F.lit(0.0)) + F.coalesce(F.sum(F.coalesce(AMOUNT, F.lit(0.0))).over(earlier), F.lit(0.0))
+    known = payments.where(F.col(CARD).isNotNull()).join(totals, CARD, "left").withColumns({"prior_count": n, "total": total})
+    mean = F.when(F.col(AMOUNT).isNotNull() & (F.col("prior_count") > 0), F.col("total") / F.col("prior_count"))
+    # Payments without a card have no history.
+    none = payments.where(F.col(CARD).isNull()).select(ID, CARD, F.lit(None).cast("long"), F.lit(None).cast("double"))
+    return known.select(ID, CARD, "prior_count", mean.alias("prior_amt_mean")).union(none)
+
+
+def totals_after(payments: DataFrame, totals: DataFrame) -> DataFrame:
+    """The totals of every card once the new payments are added."""
+    new = payments.where(F.col(CARD).isNotNull()).select(CARD, F.lit(1).cast("long"), F.coalesce(AMOUNT, F.lit(0.0)))
+    return totals.union(new).groupBy(CARD).agg(F.sum("count").alias("count"), F.sum("amount_sum").alias("amount_sum"))
 
 
 def run_card_history(spark: SparkSession, payments: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    writer = card_history_stream(payments).writeStream.format("parquet").option("path", output) \
-        .outputMode("append")
-    run_available_now(writer, checkpoint)
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
+    """Append the history of all new payments to ``output``; the card totals after each micro-batch are kept beside the checkpoint.
+
+    A micro-batch that is repeated after an interruption continues from the same totals and appends the same rows again,
+    so both tables are read with one row for each key.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        stored = f"{checkpoint}/card-totals/{batch_id - 1}"
+        totals = (session.read.schema(TOTALS_SCHEMA).parquet(stored).dropDuplicates([CARD]) if path_exists(session, stored)
+                  else session.createDataFrame([], TOTALS_SCHEMA))
+        batch.persist()
+        card_history(batch, totals).write.mode("append").parquet(output)
+        totals_after(batch, totals).write.mode("append").parquet(f"{checkpoint}/card-totals/{batch_id}")
+        batch.unpersist()
+
+    new = payments.select(ID, CARD, AMOUNT).dropDuplicates([ID])
+    run_available_now(new.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output).dropDuplicates([ID])
 
 
 def stream_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior payment count and mean amount per card, computed over the payments read as a stream."""
     output, checkpoint = job_folders(spark, "card-history")
-    payments = read_table_stream(spark, data_dir, "payments", schemas.PAYMENTS)
+    payments = read_table_stream(spark, data_dir, "payments", schemas.PAYMENTS, BATCH_BYTES)
     return run_card_history(spark, payments, output, checkpoint)
 
 
-
-
-
 # Reference result: the first delivery of each id (in arrival order), history over the card's smaller ids.
 STREAM_CARD_HISTORY_SQL = """
 WITH a AS (SELECT *, row_number() OVER () AS arrival FROM payments),

@@ -77,6 +77,15 @@ def test_card_history_any_batching_and_restart(spark):
         assert (r.prior_amt_mean is None and mean is None) or abs(r.prior_amt_mean - mean) < 1e-12
 
 
+def test_card_history_runs_without_python_code_for_each_card(spark):
+    payments = spark.createDataFrame([(1, 7, 2.0), (2, 7, None), (3, 7, 4.0), (4, None, 1.0), (5, 8, 3.0)], "TransactionID long, card1 long, TransactionAmt double")
+    totals = spark.createDataFrame([(7, 2, 10.0)], ch.TOTALS_SCHEMA)
+    history = ch.card_history(payments, totals)
+    assert "Python" not in history._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in history.collect()} == {(1, 7, 2, 5.0), (2, 7, 3, None), (3, 7, 4, 3.0), (4, None, None, None), (5, 8, 0, None)}
+    assert {tuple(r) for r in ch.totals_after(payments, totals).collect()} == {(7, 5, 16.0), (8, 1, 3.0)}
+
+
 def test_request_intake_deduplicates_across_batches(spark):
     t = datetime.datetime(2026, 6, 1)
     # Made-up request bodies; request 2 is retried in a later file, request 4 arrives late.
