@@ -26,9 +26,10 @@ TOTALS_SCHEMA = f"{CARD} bigint, count bigint, amount_sum double"
 
 def card_history(payments: DataFrame, totals: DataFrame) -> DataFrame:
     """Each new payment with its card's history: the stored totals and the card's smaller ids among the new ones."""
-    earlier = Window.partitionBy(CARD).orderBy(ID).rowsBetween(Window.unboundedPreceding, -1)
-    n = F.coalesce("count", F.lit(0)) + F.count(F.lit(1)).over(earlier)
-    total = F.coalesce("amount_sum", F.lit(0.0)) + F.coalesce(F.sum(F.coalesce(AMOUNT, F.lit(0.0))).over(earlier), F.lit(0.0))
+    upto = Window.partitionBy(CARD).orderBy(ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    amount = F.coalesce(AMOUNT, F.lit(0.0))
+    n = F.coalesce("count", F.lit(0)) + F.count(F.lit(1)).over(upto) - 1
+    total = F.coalesce("amount_sum", F.lit(0.0)) + (F.sum(amount).over(upto) - amount)
     known = payments.where(F.col(CARD).isNotNull()).join(totals, CARD, "left").withColumns({"prior_count": n, "total": total})
     mean = F.when(F.col(AMOUNT).isNotNull() & (F.col("prior_count") > 0), F.col("total") / F.col("prior_count"))
     # Payments without a card have no history.
