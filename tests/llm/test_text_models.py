@@ -131,6 +131,14 @@ def test_trusted_text_is_kept_and_noise_is_not(spark):
     assert quality_model.keep_quality(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_every_trusted_text_teaches_the_quality_model(spark, monkeypatch):
+    taught, train = [], quality_model.train
+    monkeypatch.setattr(quality_model, "train", lambda texts, symbols: taught.extend(r["count"] for r in texts.groupBy("half").count().collect()) or train(texts, symbols))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(F.lit("text "), "id").alias("text"))
+    quality_model.judge_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert sum(taught) == 9000 and min(taught) > 4000
+
+
 def test_model_beats_single_words_on_held_out_text(spark):
     rng = random.Random(5)
     text = lambda: " ".join(x for _ in range(40) for x in rng.choice((("red", "fox"), ("blue", "whale"), ("old", "owl"))))
