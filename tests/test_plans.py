@@ -2,7 +2,7 @@
 
 import os
 
-from paysift.plans import decisions, features
+from paysift.plans import answers, decisions, features
 
 
 def _plan(df) -> str:
@@ -32,3 +32,8 @@ def test_clock_filter_reaches_the_scan(spark, root):
     df = features.load_payments(spark, data_dir).where(F.col("TransactionDT") >= 11093760).select("TransactionID")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(TransactionDT), GreaterThanOrEqual(TransactionDT,11093760)]" in plan
+
+
+def test_recovery_outcomes_aggregate_payments_once(spark, root):
+    plan = answers.recovery_outcomes(spark, os.path.join(root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation" in line and "isFraud#" in line]) == 1
